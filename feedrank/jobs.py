@@ -16,12 +16,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedrank.operators import metrics, support
+from feedrank.operators import dictionary, metrics, support, topk
 from feedrank.operators import popularity as pop
 from feedrank.operators import sampling
+from feedrank.plans import encode as encode_plans
 from feedrank.plans import popularity as pop_plans
-from feedrank.plans import prepare
+from feedrank.plans import prepare, scoring
 from feedrank.session import new_work_dir
+from feedrank.sources import factors as factor_store
 from feedrank.sources import splits as split_store
 from feedrank.sources import tables
 from feedrank.sources.listens import plays, scan_interactions as scan_log
@@ -246,3 +248,66 @@ def precision_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ndcg_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
     return _mean(spark, data_dir).select("num_users", "ndcg_at_k")
+
+
+# --- dictionaries and matrices ----------------------------------------------
+
+def _all_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _splits(spark, data_dir).unionByName(_test_counts(spark, data_dir))
+
+
+def encode_item_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dictionary.encode_item_ids(_all_splits(spark, data_dir))
+
+
+def encode_user_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dictionary.encode_user_ids(_all_splits(spark, data_dir))
+
+
+def _universe(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    every = _all_splits(spark, data_dir)
+    return dictionary.encode_user_ids(every), dictionary.encode_item_ids(every)
+
+
+def id_universe(spark: SparkSession, data_dir: str) -> DataFrame:
+    users, items = _universe(spark, data_dir)
+    return dictionary.id_universe(users, items)
+
+
+def interaction_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The train split's matrix on the shared indices."""
+    users, items = _universe(spark, data_dir)
+    return dictionary.interaction_matrix(_split(spark, data_dir, "train"), users, items)
+
+
+def encode_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole encoding job over freshly stored splits; returns the encoded rows."""
+    split_root = _store_all_splits(spark, data_dir)
+    return encode_plans.encode_splits_job(spark, split_root, new_work_dir(spark, "encoded")).encoded
+
+
+def sample_model_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sampling.sample_users(_split(spark, data_dir, "train"), salt=sampling.MODEL_SALT)
+
+
+# --- stored factor models ---------------------------------------------------
+
+def _stored_model(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return (factor_store.read_user_factors(spark, tables.table_path(data_dir, tables.USER_FACTORS)),
+            factor_store.read_item_factors(spark, tables.table_path(data_dir, tables.ITEM_FACTORS)))
+
+
+def factor_topk(spark: SparkSession, data_dir: str) -> DataFrame:
+    users, items = _stored_model(spark, data_dir)
+    return topk.factor_topk(users, items, K)
+
+
+def factor_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    users, items = _stored_model(spark, data_dir)
+    per_user = scoring.factor_user_metrics(users, items, metrics.truth_pairs(_test_plays(spark, data_dir)), K)
+    return per_user.select("user_id", F.col("precision").alias("precision_at_k"))
+
+
+def saved_model_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
+    users, items = _stored_model(spark, data_dir)
+    return scoring.evaluate_factors(users, items, metrics.truth_pairs(_test_plays(spark, data_dir)), K)

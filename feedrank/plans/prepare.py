@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from feedrank.operators import support
-from feedrank.operators.sampling import SPLIT_DRAW_SQL, USER_DRAW_SQL, assign_split, restrict_to_sample
+from feedrank.operators.sampling import MODEL_DRAW_SQL, SPLIT_DRAW_SQL, USER_DRAW_SQL, assign_split, restrict_to_sample
 from feedrank.sources.listens import plays as attributable_plays
 from feedrank.sources.splits import write_splits
 
