@@ -16,12 +16,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedrank.operators import als as als_ops
 from feedrank.operators import dictionary, metrics, support, topk
 from feedrank.operators import popularity as pop
 from feedrank.operators import sampling
 from feedrank.plans import encode as encode_plans
 from feedrank.plans import popularity as pop_plans
-from feedrank.plans import prepare, scoring
+from feedrank.plans import models, prepare, scoring
 from feedrank.session import new_work_dir
 from feedrank.sources import factors as factor_store
 from feedrank.sources import splits as split_store
@@ -311,3 +312,55 @@ def factor_precision(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_model_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     users, items = _stored_model(spark, data_dir)
     return scoring.evaluate_factors(users, items, metrics.truth_pairs(_test_plays(spark, data_dir)), K)
+
+
+# --- ALS and WARP -----------------------------------------------------------
+
+def als_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Factors of ALS (rank 20, reg 0.1, alpha 1, 5 iterations, seed 42): ``side, id, features``."""
+    fitted = models.als_fit(_splits(spark, data_dir), _test_counts(spark, data_dir))
+    return als_ops.factors_long(fitted.user_factors, fitted.item_factors)
+
+
+def als_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
+    splits = _splits(spark, data_dir)
+    fitted = models.als_fit(splits, _test_counts(spark, data_dir))
+    return models.als_recommend(fitted, models.split_rows(splits, "validation"), K)
+
+
+def als_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
+    ev = models.als_evaluate(_splits(spark, data_dir), _test_counts(spark, data_dir), k=K,
+                             model_root=new_work_dir(spark, "als"))
+    return ev.results
+
+
+def als_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    search = models.als_grid_search(_splits(spark, data_dir), _test_counts(spark, data_dir),
+                                    new_work_dir(spark, "als-grid"), k=K)
+    return search.results
+
+
+def warp_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """WARP factors (rank 10, learning rate 0.05, 10 draws, 1 epoch): ``side, id, features, bias``."""
+    return models.warp_fit(_splits(spark, data_dir), _test_counts(spark, data_dir)).decoded
+
+
+def warp_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
+    test = _test_counts(spark, data_dir)
+    model = models.warp_fit(_splits(spark, data_dir), test)
+    return models.warp_recommend(model, test.select("user_id"), K)
+
+
+def warp_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
+    _model, results = models.warp_evaluate(_splits(spark, data_dir), _test_counts(spark, data_dir), k=K,
+                                           model_root=new_work_dir(spark, "warp"))
+    return results
+
+
+def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    splits = _splits(spark, data_dir)
+    test = _test_counts(spark, data_dir)
+    beta = best_params(spark, data_dir).first()["beta"]
+    search = models.als_grid_search(splits, test, new_work_dir(spark, "als-grid"), k=K)
+    best = search.best
+    return models.model_comparison(splits, test, beta, (best["rank"], best["reg"], best["alpha"]), K)

@@ -82,10 +82,13 @@ def factor_topk(users: DataFrame, items: DataFrame, k: int = 100, user_block_row
     if min_cells is None:
         min_cells = 2 * spark.sparkContext.defaultParallelism
     bu, bi = block_counts(n_users, n_items, user_block_rows, item_block_rows, min_cells)
-    u = users.select("user_id", "features", "bias",
+    # fresh aliases keep the two sides distinct when both derive from one table
+    u = users.select(F.col("user_id").alias("user_id"), F.col("features").alias("features"),
+                     F.col("bias").alias("bias"),
                      F.pmod(F.xxhash64("user_id"), F.lit(bu)).alias("ub"),
                      F.explode(F.sequence(F.lit(0), F.lit(bi - 1))).alias("ib"))
-    i = items.select("item_id", "features", "bias",
+    i = items.select(F.col("item_id").alias("item_id"), F.col("features").alias("features"),
+                     F.col("bias").alias("bias"),
                      F.pmod(F.xxhash64("item_id"), F.lit(bi)).alias("ib"),
                      F.explode(F.sequence(F.lit(0), F.lit(bu - 1))).alias("ub"))
     kernel = _top_in_cell(k)
