@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedrank.session import ship_library
+
 CELL_SCHEMA = "user_id long, item_id string, score double"
 
 
@@ -78,6 +80,7 @@ def factor_topk(users: DataFrame, items: DataFrame, k: int = 100, user_block_row
     ``user_block_rows x item_block_rows`` doubles (32 MiB by default).
     """
     spark = users.sparkSession
+    ship_library(spark)
     n_users, n_items = users.count(), items.count()
     if min_cells is None:
         min_cells = 2 * spark.sparkContext.defaultParallelism

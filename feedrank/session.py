@@ -76,3 +76,33 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
 
 
 __all__ = ["shared_dir", "new_work_dir", "cut_lineage", "local_path", "path_exists", "list_dir"]
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per Spark context).
+
+    Pandas UDF kernels are pickled by reference to their modules, so executors
+    must be able to import ``feedrank``.  The package is zipped on the driver
+    and distributed with ``addPyFile``, which works for local and cluster
+    deployments alike.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out = os.path.join(tempfile.mkdtemp(prefix="feedrank-lib-"), "feedrank.zip")
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _dirs, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(out)
+    _SHIPPED.add(app)
