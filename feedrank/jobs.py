@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedrank.operators import als as als_ops
+from feedrank.operators import approx
 from feedrank.operators import dictionary, metrics, support, topk
 from feedrank.operators import popularity as pop
 from feedrank.operators import sampling
@@ -25,9 +26,12 @@ from feedrank.plans import popularity as pop_plans
 from feedrank.plans import models, prepare, scoring
 from feedrank.session import new_work_dir
 from feedrank.sources import factors as factor_store
+from feedrank.sources.counts import CountTable
 from feedrank.sources import splits as split_store
 from feedrank.sources import tables
 from feedrank.sources.listens import plays, scan_interactions as scan_log
+from feedrank.streaming import counts as stream_counts
+from feedrank.streaming import listens as stream_listens
 
 BETA = 10
 K = 100
@@ -364,3 +368,52 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     search = models.als_grid_search(splits, test, new_work_dir(spark, "als-grid"), k=K)
     best = search.best
     return models.model_comparison(splits, test, beta, (best["rank"], best["reg"], best["alpha"]), K)
+
+
+# --- approximate profiles -----------------------------------------------------
+
+def approx_log_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_log_profile(_train_plays(spark, data_dir))
+
+
+def approx_item_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_item_listeners(_train_plays(spark, data_dir))
+
+
+def approx_popular_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.heavy_hitters(_train_plays(spark, data_dir))
+
+
+# --- incremental counts and streams -------------------------------------------
+
+def merge_play_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the training log's counts, merge the test log in as one batch, then
+    merge the same batch again (a no-op); returns the stored table."""
+    table = CountTable(spark, new_work_dir(spark, "counts")).create(play_counts(spark, data_dir))
+    batch = _test_plays(spark, data_dir)
+    table.merge_plays(batch, "listens_test")
+    table.merge_plays(batch, "listens_test")
+    return table.read()
+
+
+def ingest_listens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the training log into a clean play table (null keys quarantined)."""
+    root = new_work_dir(spark, "ingest")
+    paths = stream_listens.IngestPaths(f"{root}/clean", f"{root}/quarantine", f"{root}/checkpoints")
+    stream_listens.ingest_listens(spark, tables.table_path(data_dir, tables.LISTENS), paths)
+    return stream_listens.read_clean(spark, paths)
+
+
+def _streamed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_work_dir(spark, "stream-counts")
+    stream_counts.stream_play_counts(spark, tables.table_path(data_dir, tables.LISTENS), f"{root}/table",
+                                     f"{root}/checkpoint")
+    return CountTable(spark, f"{root}/table").read()
+
+
+def stream_play_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _streamed_counts(spark, data_dir)
+
+
+def stream_item_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_counts.item_listeners(_streamed_counts(spark, data_dir))

@@ -1,0 +1,106 @@
+"""A stored play-count table that batches of plays are merged into.
+
+Each merge writes a new snapshot of ``user_id, item_id, frequency`` and then
+records the batch in a ledger.  The current table is the snapshot of the
+newest ledger entry, so a merge that stops half way leaves the table as it
+was, and merging a batch that the ledger already holds is a no-op.  Nothing
+is ever deleted: a snapshot of an interrupted merge is simply never
+referenced.
+
+Snapshots are hash-partitioned files written by Spark; a merge is one
+union-and-aggregate over the previous snapshot and the batch's counts.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from feedrank.operators.support import play_counts
+from feedrank.session import list_dir, path_exists
+
+COUNT_SCHEMA = T.StructType([
+    T.StructField("user_id", T.LongType(), True),
+    T.StructField("item_id", T.StringType(), True),
+    T.StructField("frequency", T.LongType(), True),
+])
+
+LEDGER_SCHEMA = T.StructType([
+    T.StructField("batch_id", T.StringType(), False),
+    T.StructField("version", T.LongType(), False),
+    T.StructField("snapshot", T.StringType(), False),
+])
+
+
+class CountTable:
+    """Play counts stored at ``root``, updated by idempotent batch merges."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    # -- ledger --------------------------------------------------------------
+
+    def _ledger(self) -> list[dict]:
+        entries = []
+        for name in list_dir(self.spark, f"{self.root}/ledger"):
+            path = f"{self.root}/ledger/{name}"
+            if path_exists(self.spark, f"{path}/_SUCCESS"):
+                entries.extend(r.asDict() for r in self.spark.read.schema(LEDGER_SCHEMA).parquet(path).collect())
+        return entries
+
+    def merged_batches(self) -> set[str]:
+        return {e["batch_id"] for e in self._ledger()}
+
+    def _head(self) -> dict | None:
+        entries = self._ledger()
+        return max(entries, key=lambda e: e["version"]) if entries else None
+
+    # -- reading -------------------------------------------------------------
+
+    def exists(self) -> bool:
+        return self._head() is not None
+
+    def read(self) -> DataFrame:
+        head = self._head()
+        if head is None:
+            return self.spark.createDataFrame([], COUNT_SCHEMA)
+        return self.spark.read.schema(COUNT_SCHEMA).parquet(head["snapshot"])
+
+    # -- writing -------------------------------------------------------------
+
+    def _commit(self, counts: DataFrame, batch_id: str, version: int) -> None:
+        snapshot = f"{self.root}/snapshots/v={version}-{uuid.uuid4().hex[:12]}"
+        counts.select("user_id", "item_id", "frequency").write.parquet(snapshot)
+        entry = self.spark.createDataFrame([(batch_id, version, snapshot)], LEDGER_SCHEMA)
+        entry.coalesce(1).write.parquet(f"{self.root}/ledger/batch={_safe(batch_id)}-v{version}")
+
+    def create(self, counts: DataFrame, batch_id: str = "initial") -> "CountTable":
+        """Store ``counts`` as the first version; a table that already has a
+        version is left unchanged."""
+        if not self.exists():
+            self._commit(counts, batch_id, 0)
+        return self
+
+    def merge_counts(self, delta: DataFrame, batch_id: str) -> bool:
+        """Add ``user_id, item_id, frequency`` rows of one batch.  Returns False
+        when the batch was merged before (nothing is written)."""
+        head = self._head()
+        if head is not None and batch_id in self.merged_batches():
+            return False
+        current = self.read()
+        merged = (current.unionByName(delta.select("user_id", "item_id", F.col("frequency").cast("long")))
+                         .groupBy("user_id", "item_id").agg(F.sum("frequency").alias("frequency")))
+        self._commit(merged, batch_id, 0 if head is None else head["version"] + 1)
+        return True
+
+    def merge_plays(self, plays: DataFrame, batch_id: str) -> bool:
+        """Count ``user_id, item_id`` plays of one batch and merge them."""
+        return self.merge_counts(play_counts(plays), batch_id)
+
+
+def _safe(batch_id: str) -> str:
+    return "".join(c if c.isalnum() or c in "-_." else "_" for c in batch_id)
