@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedrank.sources.counts import CountTable
-from feedrank.streaming.listens import KEYS_PRESENT, read_listen_stream
+from feedrank.streaming.listens import keys_present, read_listen_stream
 
 
 def stream_play_counts(spark: SparkSession, source: str, table_root: str, checkpoint: str,
@@ -25,7 +25,7 @@ def stream_play_counts(spark: SparkSession, source: str, table_root: str, checkp
     """Start (or resume) the upserting stream; returns the query."""
     table = CountTable(spark, table_root)
     stream = read_listen_stream(spark, source, max_files_per_trigger)
-    plays = stream.where(KEYS_PRESENT).select("user_id", F.col("recording_msid").alias("item_id"))
+    plays = stream.where(keys_present()).select("user_id", F.col("recording_msid").alias("item_id"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         table.merge_plays(batch, f"{name}:{batch_id}")

@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from feedrank.session import path_exists
 from feedrank.sources.listens import LISTEN_SCHEMA, check_key_columns
 
-KEYS_PRESENT = F.col("user_id").isNotNull() & F.col("recording_msid").isNotNull()
+def keys_present():
+    """True for rows whose user and recording are both present."""
+    return F.col("user_id").isNotNull() & F.col("recording_msid").isNotNull()
 
 
 def read_listen_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -44,12 +46,12 @@ def _is_file(spark: SparkSession, path: str) -> bool:
 
 
 def clean_plays(stream: DataFrame) -> DataFrame:
-    return stream.where(KEYS_PRESENT).select(
+    return stream.where(keys_present()).select(
         "user_id", F.col("recording_msid").alias("item_id"), "listened_at", "inserted_at")
 
 
 def quarantined(stream: DataFrame) -> DataFrame:
-    return stream.where(~KEYS_PRESENT)
+    return stream.where(~keys_present())
 
 
 @dataclass
