@@ -25,7 +25,8 @@ def _planted(spark, n_users=200, n_items=200, groups=4, seed=5):
     counts = spark.createDataFrame(rows, "user_id long, item_id string, frequency long")
     split = F.when(F.rand(seed) < 0.8, "train").otherwise("validation")
     splits = counts.withColumn("split", split).checkpoint()
-    test = spark.createDataFrame([(999999, "new-item", 1)], "user_id long, item_id string, frequency long")
+    unseen = spark.createDataFrame([(999999, "new-item", 1)], "user_id long, item_id string, frequency long")
+    test = splits.where("split = 'validation'").select("user_id", "item_id", "frequency").unionByName(unseen)
     return splits, test
 
 
