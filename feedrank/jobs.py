@@ -23,7 +23,7 @@ from feedrank.operators import popularity as pop
 from feedrank.operators import sampling
 from feedrank.plans import encode as encode_plans
 from feedrank.plans import popularity as pop_plans
-from feedrank.plans import models, prepare, scoring
+from feedrank.plans import models, prepare, profiles, scoring
 from feedrank.session import new_work_dir
 from feedrank.sources import factors as factor_store
 from feedrank.sources.counts import CountTable
@@ -417,3 +417,16 @@ def stream_play_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_item_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_counts.item_listeners(_streamed_counts(spark, data_dir))
+
+
+# --- reports ------------------------------------------------------------------
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late, future-dated and broken-clock plays of the training log per month of arrival."""
+    return profiles.late_arrivals(tables.read_train_log(spark, data_dir))
+
+
+def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the stored model's catalog its top-100 lists ever show."""
+    users, items = _stored_model(spark, data_dir)
+    return profiles.catalog_coverage(topk.factor_topk(users, items, K), items)
