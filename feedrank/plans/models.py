@@ -20,6 +20,7 @@ from feedrank.operators import dictionary, metrics, sampling
 from feedrank.operators.als import FittedALS, als_input, fit_als
 from feedrank.operators.topk import factor_topk
 from feedrank.operators.warp import FittedWARP, decode_factors, fit_warp, split_factors
+from feedrank.plans.popularity import tie_key
 from feedrank.session import list_dir, path_exists
 from feedrank.sources.factors import write_factors
 
@@ -198,7 +199,7 @@ def als_grid_search(splits: DataFrame, test: DataFrame, work_root: str, k: int =
     table = _read_results(spark, results_root)
     wanted = {pos for pos, *_ in grid}
     table = table.where(F.col("grid_pos").isin(list(wanted)))
-    best = table.orderBy(F.desc_nulls_last("map_at_k"), F.asc("grid_pos")).first()
+    best = table.orderBy(tie_key("map_at_k").desc_nulls_last(), F.asc("grid_pos")).first()
     _, rank, reg, alpha = next(g for g in grid if g[0] == best["grid_pos"])
     data = als_input(model_train(splits, seed=seed), dicts.users, dicts.items).persist()
     try:
