@@ -46,7 +46,9 @@ def _test_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _splits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepare.prepare_counts(_train_plays(spark, data_dir))
+    """The prepared train and validation rows, computed once per call and
+    checkpointed, since every consumer reads them in several branches."""
+    return prepare.prepare_counts(_train_plays(spark, data_dir), materialize=True)
 
 
 def _split(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -201,14 +203,19 @@ def popularity_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return pop_plans.popularity_sweep(_splits(spark, data_dir), pop.DEFAULT_BETAS, K)
 
 
+def _best_beta(splits: DataFrame) -> int:
+    best = pop_plans.best_params(pop_plans.popularity_sweep(splits, pop.DEFAULT_BETAS, K), "beta", ["beta"]).first()
+    return best["beta"] if best is not None else BETA
+
+
 def best_params(spark: SparkSession, data_dir: str) -> DataFrame:
     return pop_plans.best_params(popularity_sweep(spark, data_dir), "beta", ["beta", "map_at_k"])
 
 
 def popularity_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    best = best_params(spark, data_dir).first()
-    beta = best["beta"] if best is not None else BETA
-    return pop_plans.popularity_test(_splits(spark, data_dir), _test_counts(spark, data_dir), beta, K)
+    """The best beta of the validation sweep, scored on the test log."""
+    splits = _splits(spark, data_dir)
+    return pop_plans.popularity_test(splits, _test_counts(spark, data_dir), _best_beta(splits), K)
 
 
 def popular_chart_titles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -364,7 +371,7 @@ def warp_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     splits = _splits(spark, data_dir)
     test = _test_counts(spark, data_dir)
-    beta = best_params(spark, data_dir).first()["beta"]
+    beta = _best_beta(splits)
     search = models.als_grid_search(splits, test, new_work_dir(spark, "als-grid"), k=K)
     best = search.best
     return models.model_comparison(splits, test, beta, (best["rank"], best["reg"], best["alpha"]), K)

@@ -2,10 +2,11 @@
 
 ``dense_rank().over(Window.orderBy(key))`` has no partition, so Spark moves
 every key to a single task.  Here the distinct keys are range-partitioned and
-sorted by a global ``orderBy``, materialized once in the shared checkpoint
-folder (range bounds are sampled, so a recomputation could cut elsewhere),
-and numbered as position-in-partition plus the sizes of all earlier
-partitions.  Only one row per partition reaches the prefix sum.
+sorted by a global ``orderBy``; each key is tagged with its partition and its
+position inside it, and the tagged keys are materialized once in the shared
+checkpoint folder (range bounds are sampled, so a recomputation could cut
+elsewhere).  A key's number is its position plus the sizes of all earlier
+partitions; only one row per partition reaches the prefix sum.
 """
 
 from __future__ import annotations
@@ -22,12 +23,13 @@ def dense_number(keys: DataFrame, key: str, out: str, base: int = 1) -> DataFram
     Strings compare by their UTF-8 bytes, numbers numerically.  Null keys are
     not numbered.
     """
-    ordered = cut_lineage(keys.select(key).where(F.col(key).isNotNull()).distinct().orderBy(key))
-    tagged = ordered.select(
+    ordered = keys.select(key).where(F.col(key).isNotNull()).distinct().orderBy(key)
+    tagged = cut_lineage(ordered.select(
         key,
         F.spark_partition_id().alias("_part"),
-        F.monotonically_increasing_id().alias("_mid"),
-    ).withColumn("_pos", F.col("_mid") - F.shiftleft(F.col("_part").cast("long"), 33))
+        # within a partition the id counts rows in sorted order from part << 33
+        (F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)).alias("_pos"),
+    ), "dictionary")
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     # one row per partition of the sorted keys

@@ -1,7 +1,8 @@
 """Ranking metrics at k over recommendation lists in long form.
 
 Lists are ``user_id, rank, item_id`` rows and held-out data is ``user_id,
-item_id`` pairs.  Hits come from an equi-join on (user, item), which spreads a
+item_id`` pairs, unique per (user, item) as in a split table or after
+:func:`truth_pairs`; relying on that saves a de-duplicating shuffle.  Hits come from an equi-join on (user, item), which spreads a
 heavy user's rows over many tasks; only the hit ranks, at most k per user, are
 gathered per user.  A user's whole truth set is never collected for scoring.
 
@@ -25,8 +26,8 @@ def truth_pairs(heldout: DataFrame) -> DataFrame:
 
 
 def truth_sizes(heldout: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``*by, user_id, truth_size`` = distinct held-out items per user."""
-    return heldout.groupBy(*by, "user_id").agg(F.count_distinct("item_id").alias("truth_size"))
+    """``*by, user_id, truth_size`` = held-out items per user (pairs are unique)."""
+    return heldout.groupBy(*by, "user_id").agg(F.count(F.lit(1)).alias("truth_size"))
 
 
 def ground_truth(heldout: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -40,7 +41,7 @@ def ground_truth(heldout: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def list_hits(recs: DataFrame, heldout: DataFrame, k: int = 100, by: Sequence[str] = ()) -> DataFrame:
     """``*by, user_id, rank`` of list positions whose item is held out."""
-    pairs = heldout.select(*by, "user_id", "item_id").distinct()
+    pairs = heldout.select(*by, "user_id", "item_id")
     return (recs.where(F.col("rank") <= k).select(*by, "user_id", "rank", "item_id")
                 .join(pairs, [*by, "user_id", "item_id"]).select(*by, "user_id", "rank"))
 

@@ -21,7 +21,7 @@ from feedrank.operators.als import FittedALS, als_input, fit_als
 from feedrank.operators.topk import factor_topk
 from feedrank.operators.warp import FittedWARP, decode_factors, fit_warp, split_factors
 from feedrank.plans.popularity import tie_key
-from feedrank.session import list_dir, path_exists
+from feedrank.session import cut_lineage, list_dir, path_exists
 from feedrank.sources.factors import write_factors
 
 ALS_RANKS = (20, 50, 100)
@@ -244,7 +244,7 @@ def warp_fit(splits: DataFrame, test: DataFrame, rank: int = 10, learning_rate:
     fitted = fit_warp(matrix, universe.where(F.col("kind") == "user").select("idx"),
                       universe.where(F.col("kind") == "item").select("idx"),
                       rank, learning_rate, max_sampled, epochs, seed, blocks)
-    decoded = decode_factors(fitted.factors, universe)
+    decoded = cut_lineage(decode_factors(fitted.factors, universe), "warp-factors")
     users, items = split_factors(decoded)
     return WARPModel(fitted, users, items, decoded)
 

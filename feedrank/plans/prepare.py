@@ -15,25 +15,41 @@ from pyspark.sql import functions as F
 
 from feedrank.operators import support
 from feedrank.operators.sampling import MODEL_DRAW_SQL, SPLIT_DRAW_SQL, USER_DRAW_SQL, assign_split, restrict_to_sample
+from feedrank.session import cut_lineage
 from feedrank.sources.listens import plays as attributable_plays
 from feedrank.sources.splits import write_splits
 
 
-def filtered_counts(plays: DataFrame, more_than: int = 5) -> DataFrame:
+def pair_counts(plays: DataFrame, materialize: bool = False) -> DataFrame:
+    """Play counts; with ``materialize`` they are written once to the shared
+    checkpoint folder, so the support tests and the filtered rows all read the
+    one aggregation instead of each re-scanning and re-shuffling the log."""
+    counts = support.play_counts(plays)
+    return cut_lineage(counts) if materialize else counts
+
+
+def filtered_counts(plays: DataFrame, more_than: int = 5, materialize: bool = False) -> DataFrame:
     """Play counts after the one-pass support filter."""
-    return support.supported_counts(support.play_counts(plays), more_than)
+    return support.supported_counts(pair_counts(plays, materialize), more_than)
 
 
-def sampled_counts(plays: DataFrame, more_than: int = 5, fraction: float = 0.5, seed: int = 42) -> DataFrame:
+def sampled_counts(plays: DataFrame, more_than: int = 5, fraction: float = 0.5, seed: int = 42,
+                   materialize: bool = False) -> DataFrame:
     """Filtered play counts of the sampled half of the users."""
-    return restrict_to_sample(filtered_counts(plays, more_than), fraction, seed)
+    return restrict_to_sample(filtered_counts(plays, more_than, materialize), fraction, seed)
 
 
 def prepare_counts(plays: DataFrame, more_than: int = 5, user_fraction: float = 0.5,
-                   train_fraction: float = 0.8, seed: int = 42) -> DataFrame:
-    """``user_id, item_id, frequency, split`` for the sampled users."""
-    return assign_split(sampled_counts(plays, more_than, user_fraction, seed), train_fraction, seed) \
+                   train_fraction: float = 0.8, seed: int = 42, materialize: bool = False) -> DataFrame:
+    """``user_id, item_id, frequency, split`` for the sampled users.
+
+    With ``materialize`` the play counts and the resulting split table are each
+    computed once and checkpointed; use it whenever the splits feed more than
+    one branch of a job.
+    """
+    rows = assign_split(sampled_counts(plays, more_than, user_fraction, seed, materialize), train_fraction, seed) \
         .select("user_id", "item_id", "frequency", "split")
+    return cut_lineage(rows) if materialize else rows
 
 
 def test_counts(test_plays: DataFrame) -> DataFrame:
@@ -47,18 +63,20 @@ def split_sizes(splits: DataFrame) -> DataFrame:
 
 
 def user_item_counts(splits: DataFrame) -> DataFrame:
-    """Distinct items per (split, user); users absent from a split get no row."""
-    return splits.groupBy("split", "user_id").agg(F.count_distinct("item_id").alias("num_items"))
+    """Items per (split, user); users absent from a split get no row.  A split
+    table holds one row per (split, user, item), so rows are distinct items."""
+    return splits.groupBy("split", "user_id").agg(F.count(F.lit(1)).alias("num_items"))
 
 
 def split_audit(splits: DataFrame) -> DataFrame:
     """Per-user train and validation item counts, for users present in both.
 
-    One aggregation over the split table instead of two aggregations and a join.
+    One aggregation over the split table (one row per split, user and item)
+    instead of two aggregations and a join.
     """
     per_user = splits.where(F.col("split").isin("train", "validation")).groupBy("user_id").agg(
-        F.count_distinct(F.when(F.col("split") == "train", F.col("item_id"))).alias("train_count"),
-        F.count_distinct(F.when(F.col("split") == "validation", F.col("item_id"))).alias("val_count"),
+        F.count(F.when(F.col("split") == "train", True)).alias("train_count"),
+        F.count(F.when(F.col("split") == "validation", True)).alias("val_count"),
     )
     return (per_user.where((F.col("train_count") > 0) & (F.col("val_count") > 0))
                     .withColumn("total_count", F.col("train_count") + F.col("val_count")))
@@ -104,8 +122,12 @@ def prepare_splits_job(log: DataFrame, root: str, more_than: int = 5, user_fract
     from feedrank.sources.splits import read_split_table
 
     plays = attributable_plays(log)
-    before = support.log_profile(plays).first()
-    counts = support.play_counts(plays)
+    counts = pair_counts(plays, materialize=True)
+    before = counts.agg(
+        F.count_distinct("user_id").alias("num_users"),
+        F.count_distinct("item_id").alias("num_items"),
+        F.coalesce(F.sum("frequency"), F.lit(0)).cast("long").alias("num_interactions"),
+    ).first()
     kept = support.supported_counts(counts, more_than)
     after = kept.agg(
         F.count_distinct("user_id").alias("num_users"),

@@ -41,15 +41,19 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/feedrank-{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the shared checkpoint folder and cut its lineage.
-
-    Used between iterations and wherever a result must not be recomputed
-    differently (for example after range partitioning, whose bounds are sampled).
-    A reliable checkpoint survives the loss of executors, unlike a local one.
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet below the shared checkpoint folder and read it back.
+
+    Used between iterations and wherever a result feeds several branches or
+    must not be recomputed differently.  The plan runs once; the copy is
+    columnar and compressed, so later reads prune columns and adaptive
+    execution sees its real size.  Shared storage survives the loss of
+    executors, unlike a local checkpoint.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def local_path(path: str) -> str:
