@@ -277,8 +277,7 @@ def encode_user_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _universe(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    every = _all_splits(spark, data_dir)
-    return dictionary.encode_user_ids(every), dictionary.encode_item_ids(every)
+    return dictionary.encode_both(_all_splits(spark, data_dir))
 
 
 def id_universe(spark: SparkSession, data_dir: str) -> DataFrame:

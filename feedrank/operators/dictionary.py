@@ -17,26 +17,50 @@ from pyspark.sql import functions as F
 from feedrank.session import cut_lineage
 
 
+def _number_sorted(keys: DataFrame, order: list[str], group: str | None, base: int) -> DataFrame:
+    """Number the distinct rows of ``keys`` in ``order``, restarting per ``group``."""
+    ordered = keys.distinct().orderBy(*order)
+    tagged = cut_lineage(ordered.select(
+        *keys.columns,
+        F.spark_partition_id().alias("_part"),
+        # within a partition the id counts rows in sorted order from part << 33
+        (F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)).alias("_pos"),
+    ), "dictionary")
+    groups = [group] if group else []
+    # rows per (group, partition), and where each group starts inside each partition
+    sizes = tagged.groupBy(*groups, "_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
+    before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # one row per group and partition of the sorted keys
+    offsets = sizes.select(*groups, "_part", "_first",
+                           F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    return tagged.join(F.broadcast(offsets), [*groups, "_part"]).select(
+        *keys.columns, (F.col("_offset") + F.col("_pos") - F.col("_first") + F.lit(base)).alias("_idx"))
+
+
 def dense_number(keys: DataFrame, key: str, out: str, base: int = 1) -> DataFrame:
     """``key, out`` with ``out`` = ``base`` + number of distinct smaller keys.
 
     Strings compare by their UTF-8 bytes, numbers numerically.  Null keys are
     not numbered.
     """
-    ordered = keys.select(key).where(F.col(key).isNotNull()).distinct().orderBy(key)
-    tagged = cut_lineage(ordered.select(
-        key,
-        F.spark_partition_id().alias("_part"),
-        # within a partition the id counts rows in sorted order from part << 33
-        (F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)).alias("_pos"),
-    ), "dictionary")
-    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    # one row per partition of the sorted keys
-    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    return tagged.join(F.broadcast(offsets), "_part").select(
-        key, (F.col("_offset") + F.col("_pos") + F.lit(base)).cast("int").alias(out)
-    )
+    numbered = _number_sorted(keys.select(key).where(F.col(key).isNotNull()), [key], None, base)
+    return numbered.select(key, F.col("_idx").cast("int").alias(out))
+
+
+def encode_both(table: DataFrame, base: int = 1) -> tuple[DataFrame, DataFrame]:
+    """User and item dictionaries of ``table`` from one sort of both key sets.
+
+    Items sort first (by bytes), then users (numerically); numbering restarts
+    for each kind, so the result equals two separate :func:`dense_number` calls.
+    """
+    keys = table.where(F.col("user_id").isNotNull()).select(
+        F.lit("user").alias("kind"), F.col("user_id"), F.lit(None).cast("string").alias("item_id")
+    ).unionByName(table.where(F.col("item_id").isNotNull()).select(
+        F.lit("item").alias("kind"), F.lit(None).cast("long").alias("user_id"), F.col("item_id")))
+    numbered = _number_sorted(keys, ["kind", "item_id", "user_id"], "kind", base)
+    users = numbered.where(F.col("kind") == "user").select("user_id", F.col("_idx").cast("int").alias("user_idx"))
+    items = numbered.where(F.col("kind") == "item").select("item_id", F.col("_idx").cast("int").alias("item_idx"))
+    return users, items
 
 
 def encode_item_ids(*tables: DataFrame, base: int = 1) -> DataFrame:

@@ -53,7 +53,8 @@ class Dictionaries:
 
 def shared_dictionaries(splits: DataFrame, test: DataFrame) -> Dictionaries:
     every = splits.select("user_id", "item_id").unionByName(test.select("user_id", "item_id"))
-    return Dictionaries(dictionary.encode_user_ids(every), dictionary.encode_item_ids(every))
+    users, items = dictionary.encode_both(every)
+    return Dictionaries(users, items)
 
 
 # --- ALS ----------------------------------------------------------------------
