@@ -104,15 +104,35 @@ def evaluate_lists(user_factors: DataFrame, item_factors: DataFrame, heldout: Da
 
 def evaluate_on_splits(user_factors: DataFrame, item_factors: DataFrame, heldouts: dict[str, DataFrame],
                        k: int = 100, users: dict[str, DataFrame] | None = None) -> DataFrame:
-    """One row per split: ``split, num_users, map_at_k, precision_at_k, ndcg_at_k``."""
-    parts = []
-    for name, heldout in heldouts.items():
-        res = evaluate_lists(user_factors, item_factors, heldout, k, None if users is None else users.get(name))
-        parts.append(res.select(F.lit(name).alias("split"), "*"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """One row per split: ``split, num_users, map_at_k, precision_at_k, ndcg_at_k``.
+
+    The users of all splits are scored in one top-k pass; the lists are then
+    paired with each split's held-out rows.  Without ``users``, a split
+    evaluates its held-out users the model knows; with ``users``, exactly
+    those users with held-out rows, a user without a list scoring 0.
+    """
+    from functools import reduce
+
+    tagged = reduce(lambda a, b: a.unionByName(b),
+                    [h.select(F.lit(name).alias("split"), "user_id", "item_id") for name, h in heldouts.items()])
+    if users is None:
+        who_by_split = tagged.select("split", "user_id").distinct()
+    else:
+        who_by_split = reduce(lambda a, b: a.unionByName(b),
+                              [u.select(F.lit(name).alias("split"), "user_id") for name, u in users.items()]).distinct()
+    recs = recommend(user_factors, item_factors, who_by_split.select("user_id"), k)
+    recs_by_split = recs.join(who_by_split, "user_id")
+    if users is None:
+        who = metrics.evaluated_users(recs_by_split, tagged, ["split"])
+    else:
+        who = metrics.truth_sizes(tagged, ["split"]).join(who_by_split, ["split", "user_id"], "left_semi")
+    per_user = metrics.per_user_metrics(who, metrics.list_hits(recs_by_split, tagged, k, ["split"]), k, ["split"])
+    means = metrics.mean_metrics(per_user, ["split"])
+    # every requested split gets a row, with 0 users when nobody qualifies
+    names = user_factors.sparkSession.createDataFrame([(n,) for n in heldouts], "split string")
+    return names.join(means, "split", "left").select(
+        "split", F.coalesce(F.col("num_users"), F.lit(0)).alias("num_users"),
+        "map_at_k", "precision_at_k", "ndcg_at_k")
 
 
 @dataclass
