@@ -372,8 +372,7 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     test = _test_counts(spark, data_dir)
     beta = _best_beta(splits)
     search = models.als_grid_search(splits, test, new_work_dir(spark, "als-grid"), k=K)
-    best = search.best
-    return models.model_comparison(splits, test, beta, (best["rank"], best["reg"], best["alpha"]), K)
+    return models.model_comparison(splits, test, beta, (search.user_factors, search.item_factors), K)
 
 
 # --- approximate profiles -----------------------------------------------------

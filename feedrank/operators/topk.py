@@ -71,37 +71,60 @@ def block_counts(n_users: int, n_items: int, user_block_rows: int, item_block_ro
     return bu, bi
 
 
+def _largest_group(df: DataFrame, model_col: str | None) -> int:
+    if model_col is None:
+        return df.count()
+    row = df.groupBy(model_col).count().agg(F.max("count")).first()
+    return int(row[0] or 0)
+
+
 def factor_topk(users: DataFrame, items: DataFrame, k: int = 100, user_block_rows: int = 1024,
-                item_block_rows: int = 4096, min_cells: int | None = None) -> DataFrame:
-    """``user_id, rank, item_id, score`` for ranks 1..min(k, number of items).
+                item_block_rows: int = 4096, min_cells: int | None = None,
+                model_col: str | None = None) -> DataFrame:
+    """``[model,] user_id, rank, item_id, score`` for ranks 1..min(k, number of items).
 
     ``users`` holds ``user_id, features, bias`` and ``items`` holds
     ``item_id, features, bias``.  A cell's score matrix holds at most
     ``user_block_rows x item_block_rows`` doubles (32 MiB by default).
+
+    With ``model_col`` (an integer column on both sides), several models are
+    scored in the same pass: cells never mix models, and every model's users
+    are ranked over that model's items only.
     """
     spark = users.sparkSession
     ship_library(spark)
-    n_users, n_items = users.count(), items.count()
+    n_users, n_items = _largest_group(users, model_col), _largest_group(items, model_col)
     if min_cells is None:
         min_cells = 2 * spark.sparkContext.defaultParallelism
     bu, bi = block_counts(n_users, n_items, user_block_rows, item_block_rows, min_cells)
+    keys = [model_col] if model_col else []
     # fresh aliases keep the two sides distinct when both derive from one table
-    u = users.select(F.col("user_id").alias("user_id"), F.col("features").alias("features"),
+    u = users.select(*[F.col(c).cast("int").alias(c) for c in keys],
+                     F.col("user_id").alias("user_id"), F.col("features").alias("features"),
                      F.col("bias").alias("bias"),
                      F.pmod(F.xxhash64("user_id"), F.lit(bu)).alias("ub"),
                      F.explode(F.sequence(F.lit(0), F.lit(bi - 1))).alias("ib"))
-    i = items.select(F.col("item_id").alias("item_id"), F.col("features").alias("features"),
+    i = items.select(*[F.col(c).cast("int").alias(c) for c in keys],
+                     F.col("item_id").alias("item_id"), F.col("features").alias("features"),
                      F.col("bias").alias("bias"),
                      F.pmod(F.xxhash64("item_id"), F.lit(bi)).alias("ib"),
                      F.explode(F.sequence(F.lit(0), F.lit(bu - 1))).alias("ub"))
     kernel = _top_in_cell(k)
-    cand = (u.groupBy("ub", "ib").cogroup(i.groupBy("ub", "ib"))
-             .applyInPandas(lambda a, b: kernel(a.drop(columns=["ub", "ib"]), b.drop(columns=["ub", "ib"])),
-                            CELL_SCHEMA))
-    w = Window.partitionBy("user_id").orderBy(F.desc("score"), F.asc("item_id"))
+    drop = [*keys, "ub", "ib"]
+
+    def cell(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
+        out = kernel(a.drop(columns=drop), b.drop(columns=drop))
+        for c in keys:
+            out.insert(0, c, np.int32(a[c].iloc[0]) if len(a) else np.int32(0))
+        return out
+
+    schema = "".join(f"{c} int, " for c in keys) + CELL_SCHEMA
+    cand = (u.groupBy(*keys, "ub", "ib").cogroup(i.groupBy(*keys, "ub", "ib"))
+             .applyInPandas(cell, schema))
+    w = Window.partitionBy(*keys, "user_id").orderBy(F.desc("score"), F.asc("item_id"))
     return (cand.withColumn("rank", F.row_number().over(w).cast("int"))
                 .where(F.col("rank") <= k)
-                .select("user_id", "rank", "item_id", "score"))
+                .select(*keys, "user_id", "rank", "item_id", "score"))
 
 
 FACTOR_TOPK_SQL = """

@@ -10,14 +10,16 @@ same ids.
 from __future__ import annotations
 
 import itertools
+import uuid
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedrank.operators import dictionary, metrics, sampling
-from feedrank.operators.als import FittedALS, als_input, fit_als
+from feedrank.operators.als import FittedALS, als_input, fit_als, read_factor_table
 from feedrank.operators.topk import factor_topk
 from feedrank.operators.warp import FittedWARP, decode_factors, fit_warp, split_factors
 from feedrank.plans.popularity import tie_key
@@ -111,8 +113,6 @@ def evaluate_on_splits(user_factors: DataFrame, item_factors: DataFrame, heldout
     evaluates its held-out users the model knows; with ``users``, exactly
     those users with held-out rows, a user without a list scoring 0.
     """
-    from functools import reduce
-
     tagged = reduce(lambda a, b: a.unionByName(b),
                     [h.select(F.lit(name).alias("split"), "user_id", "item_id") for name, h in heldouts.items()])
     if users is None:
@@ -164,9 +164,7 @@ def als_evaluate(splits: DataFrame, test: DataFrame, rank: int = 20, reg: float
 GRID_RESULT_SCHEMA = T.StructType([
     T.StructField("grid_pos", T.IntegerType()), T.StructField("rank", T.IntegerType()),
     T.StructField("reg", T.DoubleType()), T.StructField("alpha", T.DoubleType()),
-    T.StructField("fit_seconds", T.DoubleType()), T.StructField("num_users", T.LongType()),
-    T.StructField("map_at_k", T.DoubleType()), T.StructField("precision_at_k", T.DoubleType()),
-    T.StructField("ndcg_at_k", T.DoubleType()),
+    T.StructField("fit_seconds", T.DoubleType()), T.StructField("factors", T.StringType()),
 ])
 
 
@@ -180,27 +178,40 @@ def als_grid(ranks=ALS_RANKS, regs=ALS_REGS, alphas=ALS_ALPHAS) -> list[tuple[in
 class GridSearch:
     results: DataFrame
     best: Row
+    user_factors: DataFrame    # the winner's factors
+    item_factors: DataFrame
     model_root: str
     skipped: list[int] = field(default_factory=list)
 
 
+def _finished_fits(spark: SparkSession, root: str) -> dict[int, Row]:
+    done = {}
+    for name in list_dir(spark, root):
+        path = f"{root}/{name}"
+        if name.startswith("grid_pos=") and path_exists(spark, f"{path}/_SUCCESS"):
+            row = spark.read.schema(GRID_RESULT_SCHEMA).parquet(path).first()
+            if row is not None:
+                done[row["grid_pos"]] = row
+    return done
+
+
 def als_grid_search(splits: DataFrame, test: DataFrame, work_root: str, k: int = 100, seed: int = 42,
                     grid: list[tuple[int, int, float, float]] | None = None) -> GridSearch:
-    """Fit every configuration on one persisted training input, score validation,
-    pick the best by MAP (ties to the first grid position) and score only the
-    winner on test.
-
-    Each finished configuration is written to ``work_root/results/grid_pos=N``;
-    a rerun reads those back instead of refitting them.  The winning model is
-    saved below ``work_root/best``.
+    """Fit every configuration on one persisted training input, score them all
+    on validation in one batched top-k pass, pick the best by MAP (ties to the
+    first grid position) and score only the winner on test.
+
+    Each fit stores its factors in a folder of its own and then records
+    ``work_root/fits/grid_pos=N``; a rerun finds those records and does not
+    refit.  The winner's factors and the dictionaries are saved below
+    ``work_root/best`` in the stored-model layout.
     """
     spark = splits.sparkSession
     grid = grid or als_grid()
     dicts = shared_dictionaries(splits, test)
-    results_root = f"{work_root}/results"
-    finished = {int(name.split("=", 1)[1]) for name in list_dir(spark, results_root)
-                if name.startswith("grid_pos=") and path_exists(spark, f"{results_root}/{name}/_SUCCESS")}
-    val = sampling.restrict_to_sample(split_rows(splits, "validation"), 0.5, seed, sampling.MODEL_SALT)
+    fits_root = f"{work_root}/fits"
+    finished = _finished_fits(spark, fits_root)
+    skipped = sorted(pos for pos, *_ in grid if pos in finished)
     data = None
     try:
         for pos, rank, reg, alpha in grid:
@@ -208,41 +219,40 @@ def als_grid_search(splits: DataFrame, test: DataFrame, work_root: str, k: int =
                 continue
             if data is None:
                 data = als_input(model_train(splits, seed=seed), dicts.users, dicts.items).persist()
-            fitted = fit_als(data, dicts.users, dicts.items, rank, reg, alpha, 5, seed)
-            m = evaluate_lists(fitted.user_factors, fitted.item_factors, val, k).first()
-            row = (pos, rank, reg, alpha, fitted.fit_seconds, m["num_users"], m["map_at_k"],
-                   m["precision_at_k"], m["ndcg_at_k"])
-            spark.createDataFrame([row], GRID_RESULT_SCHEMA).coalesce(1).write.mode("overwrite") \
-                .parquet(f"{results_root}/grid_pos={pos}")
+            attempt = f"{work_root}/factors/{uuid.uuid4().hex[:12]}"
+            fitted = fit_als(data, dicts.users, dicts.items, rank, reg, alpha, 5, seed, factors_root=attempt)
+            record = (pos, rank, reg, alpha, fitted.fit_seconds, attempt)
+            spark.createDataFrame([record], GRID_RESULT_SCHEMA).coalesce(1).write.parquet(f"{fits_root}/grid_pos={pos}")
+            finished[pos] = Row(**dict(zip(GRID_RESULT_SCHEMA.fieldNames(), record)))
     finally:
         if data is not None:
             data.unpersist()
-    table = _read_results(spark, results_root)
-    wanted = {pos for pos, *_ in grid}
-    table = table.where(F.col("grid_pos").isin(list(wanted)))
+    fits = [finished[pos] for pos, *_ in grid]
+    val = sampling.restrict_to_sample(split_rows(splits, "validation"), 0.5, seed, sampling.MODEL_SALT)
+    val_users = val.select("user_id").distinct()
+    stored = [(f["grid_pos"], read_factor_table(spark, f["factors"])) for f in fits]
+    stacked_users = reduce(lambda a, b: a.unionByName(b), [
+        u.join(val_users, "user_id", "left_semi").withColumn("grid_pos", F.lit(pos)) for pos, (u, _) in stored])
+    stacked_items = reduce(lambda a, b: a.unionByName(b), [
+        i.withColumn("grid_pos", F.lit(pos)) for pos, (_, i) in stored])
+    recs = factor_topk(stacked_users, stacked_items, k, model_col="grid_pos")
+    who = recs.select("grid_pos", "user_id").distinct().join(metrics.truth_sizes(val), "user_id")
+    hits = recs.join(val.select("user_id", "item_id"), ["user_id", "item_id"]).select("grid_pos", "user_id", "rank")
+    scores = metrics.mean_metrics(metrics.per_user_metrics(who, hits, k, ["grid_pos"]), ["grid_pos"])
+    table = spark.createDataFrame(fits, GRID_RESULT_SCHEMA).join(scores, "grid_pos", "left")
+    table = cut_lineage(table, "als-grid-results")
     best = table.orderBy(tie_key("map_at_k").desc_nulls_last(), F.asc("grid_pos")).first()
-    _, rank, reg, alpha = next(g for g in grid if g[0] == best["grid_pos"])
-    data = als_input(model_train(splits, seed=seed), dicts.users, dicts.items).persist()
-    try:
-        winner = fit_als(data, dicts.users, dicts.items, rank, reg, alpha, 5, seed)
-    finally:
-        data.unpersist()
-    save_als(winner, dicts, f"{work_root}/best")
-    test_map = evaluate_lists(winner.user_factors, winner.item_factors,
-                              test.select("user_id", "item_id"), k).first()["map_at_k"]
+    winner_users, winner_items = read_factor_table(spark, best["factors"])
+    dicts.save(f"{work_root}/best")
+    write_factors(winner_users, winner_items, f"{work_root}/best/factors")
+    test_map = evaluate_lists(winner_users, winner_items, test.select("user_id", "item_id"), k).first()["map_at_k"]
     is_best = F.col("grid_pos") == F.lit(best["grid_pos"])
     out = table.select(
         "grid_pos", "rank", "reg", "alpha", "fit_seconds", "map_at_k", "precision_at_k", "ndcg_at_k",
         is_best.alias("best"),
         F.when(is_best, F.lit(test_map)).cast("double").alias("test_map_at_k"),
     )
-    return GridSearch(out, best, f"{work_root}/best", sorted(finished))
-
-
-def _read_results(spark: SparkSession, root: str) -> DataFrame:
-    df = spark.read.parquet(root)
-    cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in GRID_RESULT_SCHEMA.fields]
-    return df.select(*cols)
+    return GridSearch(out, best, winner_users, winner_items, f"{work_root}/best", skipped)
 
 
 # --- WARP ---------------------------------------------------------------------
@@ -289,11 +299,12 @@ def warp_evaluate(splits: DataFrame, test: DataFrame, k: int = 100, seed: int =
 
 # --- comparison ---------------------------------------------------------------
 
-def model_comparison(splits: DataFrame, test: DataFrame, beta: float, als_params: tuple[int, float, float],
+def model_comparison(splits: DataFrame, test: DataFrame, beta: float, als_factors: tuple[DataFrame, DataFrame],
                      k: int = 100, seed: int = 42) -> DataFrame:
     """Popularity, ALS and WARP trained on the model sample's training rows and
     scored on the same users: the model sample's users with held-out rows.
-    A user without a list scores 0."""
+    A user without a list scores 0.  ``als_factors`` are the user and item
+    factors of the chosen ALS model (for example a grid search winner)."""
     from feedrank.operators.popularity import damped_popularity, popular_topk, shared_list_hits
 
     train = model_train(splits, seed=seed)
@@ -309,11 +320,8 @@ def model_comparison(splits: DataFrame, test: DataFrame, beta: float, als_params
         who = metrics.truth_sizes(heldout)
         pm = metrics.mean_metrics(metrics.per_user_metrics(who, shared_list_hits(heldout, top), k))
         parts.append(pm.select(F.lit("popularity").alias("model"), F.lit(name).alias("split"), "*"))
-    dicts = shared_dictionaries(splits, test)
-    rank, reg, alpha = als_params
-    als = als_fit(splits, test, rank, reg, alpha, seed=seed, dicts=dicts)
-    warp = warp_fit(splits, test, seed=seed, dicts=dicts)
-    for label, uf, itf in (("als", als.user_factors, als.item_factors), ("warp", warp.user_factors, warp.item_factors)):
+    warp = warp_fit(splits, test, seed=seed)
+    for label, (uf, itf) in (("als", als_factors), ("warp", (warp.user_factors, warp.item_factors))):
         res = evaluate_on_splits(uf, itf, heldouts, k, users)
         parts.append(res.select(F.lit(label).alias("model"), "*"))
     out = parts[0]

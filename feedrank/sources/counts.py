@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedrank.operators.support import play_counts
-from feedrank.session import list_dir, path_exists
+from feedrank.session import list_dir
 
 COUNT_SCHEMA = T.StructType([
     T.StructField("user_id", T.LongType(), True),
@@ -45,12 +45,15 @@ class CountTable:
     # -- ledger --------------------------------------------------------------
 
     def _ledger(self) -> list[dict]:
-        entries = []
-        for name in list_dir(self.spark, f"{self.root}/ledger"):
-            path = f"{self.root}/ledger/{name}"
-            if path_exists(self.spark, f"{path}/_SUCCESS"):
-                entries.extend(r.asDict() for r in self.spark.read.schema(LEDGER_SCHEMA).parquet(path).collect())
-        return entries
+        """All committed ledger entries, read in one scan (one row per merged batch).
+
+        An entry's file appears only when its write commits, so an interrupted
+        write contributes nothing."""
+        if not list_dir(self.spark, f"{self.root}/ledger"):
+            return []
+        rows = (self.spark.read.schema(LEDGER_SCHEMA).option("recursiveFileLookup", "true")
+                .parquet(f"{self.root}/ledger").collect())
+        return [r.asDict() for r in rows]
 
     def merged_batches(self) -> set[str]:
         return {e["batch_id"] for e in self._ledger()}
@@ -76,7 +79,7 @@ class CountTable:
         snapshot = f"{self.root}/snapshots/v={version}-{uuid.uuid4().hex[:12]}"
         counts.select("user_id", "item_id", "frequency").write.parquet(snapshot)
         entry = self.spark.createDataFrame([(batch_id, version, snapshot)], LEDGER_SCHEMA)
-        entry.coalesce(1).write.parquet(f"{self.root}/ledger/batch={_safe(batch_id)}-v{version}")
+        entry.coalesce(1).write.parquet(f"{self.root}/ledger/v{version}-{_safe(batch_id)}")
 
     def create(self, counts: DataFrame, batch_id: str = "initial") -> "CountTable":
         """Store ``counts`` as the first version; a table that already has a
