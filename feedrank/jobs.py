@@ -28,6 +28,7 @@ from feedrank.session import new_work_dir
 from feedrank.sources import factors as factor_store
 from feedrank.sources.counts import CountTable
 from feedrank.sources import splits as split_store
+from feedrank.sources import views
 from feedrank.sources import tables
 from feedrank.sources.listens import plays, scan_interactions as scan_log
 from feedrank.streaming import counts as stream_counts
@@ -435,3 +436,41 @@ def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the stored model's catalog its top-100 lists ever show."""
     users, items = _stored_model(spark, data_dir)
     return profiles.catalog_coverage(topk.factor_topk(users, items, K), items)
+
+
+# --- SQL views and small building blocks ------------------------------------
+
+def sql_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training log's profile, written in SQL over a ``listens`` view."""
+    log = tables.read_train_log(spark, data_dir)
+    return views.sql_over(spark, {"listens": log}, support.LOG_PROFILE_SQL.format(log="listens"))
+
+
+def distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users of the training log's plays."""
+    return _train_plays(spark, data_dir).select("user_id").distinct()
+
+
+def restrict_to_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Filtered play counts of an explicit user set (the sampled users), by semi join."""
+    counts = prepare.filtered_counts(_train_plays(spark, data_dir))
+    return sampling.restrict_to_users(counts, sampling.sample_users(counts))
+
+
+def pair_with_truth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each validation user's popularity list beside their held-out items."""
+    return eval_pairs(spark, data_dir)
+
+
+def project_triples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``user_id, item_idx, frequency`` of the train split on the shared item dictionary."""
+    splits = _splits(spark, data_dir)
+    items = dictionary.encode_item_ids(splits.unionByName(_test_counts(spark, data_dir)))
+    return dictionary.encode(splits.where(F.col("split") == "train"), items=items) \
+                     .select("user_id", "item_idx", "frequency")
+
+
+def recommended_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored model's top-100 list of every user as an ordered array of ids."""
+    users, items = _stored_model(spark, data_dir)
+    return metrics.list_arrays(topk.factor_topk(users, items, K))

@@ -94,10 +94,14 @@ def ranking_metrics(recs: DataFrame, heldout: DataFrame, k: int = 100, by: Seque
     return mean_metrics(per_user, by)
 
 
-def eval_pairs(recs: DataFrame, truth: DataFrame) -> DataFrame:
-    """``user_id, items, truth``: the ranked list (rank 1 first) beside the truth array,
-    for users on both sides.  Lists hold at most k items."""
-    lists = recs.groupBy("user_id").agg(
+def list_arrays(recs: DataFrame) -> DataFrame:
+    """``user_id, items``: each user's list as an array in rank order (at most k items)."""
+    return recs.groupBy("user_id").agg(
         F.transform(F.sort_array(F.collect_list(F.struct("rank", "item_id"))), lambda s: s["item_id"]).alias("items")
     )
-    return lists.join(truth.select("user_id", "truth"), "user_id").select("user_id", "items", "truth")
+
+
+def eval_pairs(recs: DataFrame, truth: DataFrame) -> DataFrame:
+    """``user_id, items, truth``: the ranked list (rank 1 first) beside the truth array,
+    for users on both sides."""
+    return list_arrays(recs).join(truth.select("user_id", "truth"), "user_id").select("user_id", "items", "truth")

@@ -156,3 +156,7 @@ SCAN_INTERACTIONS_SQL = """
 SELECT user_id, recording_msid AS item_id FROM listens
 WHERE user_id IS NOT NULL AND recording_msid IS NOT NULL
 """
+
+DISTINCT_USERS_SQL = """
+SELECT DISTINCT user_id FROM listens WHERE user_id IS NOT NULL AND recording_msid IS NOT NULL
+"""

@@ -138,3 +138,8 @@ SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY score DESC
        item_id, score
 FROM s QUALIFY rank <= 100
 """
+
+RECOMMENDED_IDS_SQL = f"""
+WITH top AS ({FACTOR_TOPK_SQL})
+SELECT user_id, list(item_id ORDER BY rank) AS items FROM top GROUP BY user_id
+"""

@@ -69,3 +69,7 @@ FROM every e JOIN item_dict i ON e.item_id = i.item_id"""
 
 SAMPLE_MODEL_USERS_SQL = f"""WITH {PREPARED_SPLITS_CTE}
 SELECT DISTINCT user_id FROM splits WHERE split = 'train' AND {MODEL_DRAW_SQL} < 0.5"""
+
+PROJECT_TRIPLES_SQL = f"""WITH {_DICT_CTE}
+SELECT s.user_id, i.item_idx, s.frequency
+FROM splits s JOIN item_dict i ON s.item_id = i.item_id WHERE s.split = 'train'"""
