@@ -13,6 +13,8 @@ users sampled with seed 42, an 80/20 split per pair, damping 10 and lists of
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +39,8 @@ from feedrank.streaming import listens as stream_listens
 BETA = 10
 K = 100
 
+log = logging.getLogger("feedrank")
+
 
 def _train_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     return plays(tables.read_train_log(spark, data_dir))
@@ -105,7 +109,8 @@ def filtered_play_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def iterated_support_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    kept, _rounds = support.iterated_support_filter(_train_plays(spark, data_dir))
+    kept, rounds = support.iterated_support_filter(_train_plays(spark, data_dir))
+    log.info("support filter stable after %d removing rounds", rounds)
     return kept
 
 
@@ -130,6 +135,8 @@ def split_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def prepare_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole preparation job; returns the stored train and validation rows."""
     result = prepare.prepare_splits_job(tables.read_train_log(spark, data_dir), new_work_dir(spark, "splits"))
+    log.info("log before filter: %s; after: %s; split sizes: %s",
+             result.profile_before.asDict(), result.profile_after.asDict(), result.sizes)
     return result.splits.select("user_id", "item_id", "frequency", "split")
 
 
@@ -151,7 +158,8 @@ def most_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole test preparation job; returns the stored test rows."""
-    _profile, stored = prepare.prepare_test_job(tables.read_test_log(spark, data_dir), new_work_dir(spark, "splits"))
+    profile, stored = prepare.prepare_test_job(tables.read_test_log(spark, data_dir), new_work_dir(spark, "splits"))
+    log.info("test log: %s", profile.asDict())
     return stored
 
 
@@ -330,6 +338,7 @@ def saved_model_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
 def als_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Factors of ALS (rank 20, reg 0.1, alpha 1, 5 iterations, seed 42): ``side, id, features``."""
     fitted = models.als_fit(_splits(spark, data_dir), _test_counts(spark, data_dir))
+    log.info("ALS fit in %.2f s", fitted.fit_seconds)
     return als_ops.factors_long(fitted.user_factors, fitted.item_factors)
 
 
@@ -342,6 +351,7 @@ def als_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
 def als_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     ev = models.als_evaluate(_splits(spark, data_dir), _test_counts(spark, data_dir), k=K,
                              model_root=new_work_dir(spark, "als"))
+    log.info("ALS fit in %.2f s; model saved at %s", ev.fitted.fit_seconds, ev.model_root)
     return ev.results
 
 
@@ -353,7 +363,9 @@ def als_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warp_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """WARP factors (rank 10, learning rate 0.05, 10 draws, 1 epoch): ``side, id, features, bias``."""
-    return models.warp_fit(_splits(spark, data_dir), _test_counts(spark, data_dir)).decoded
+    model = models.warp_fit(_splits(spark, data_dir), _test_counts(spark, data_dir))
+    log.info("WARP fit in %.2f s over %d sub-epochs", model.fitted.fit_seconds, model.fitted.sub_epochs)
+    return model.decoded
 
 
 def warp_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -363,8 +375,10 @@ def warp_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warp_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
-    _model, results = models.warp_evaluate(_splits(spark, data_dir), _test_counts(spark, data_dir), k=K,
-                                           model_root=new_work_dir(spark, "warp"))
+    root = new_work_dir(spark, "warp")
+    model, results = models.warp_evaluate(_splits(spark, data_dir), _test_counts(spark, data_dir), k=K,
+                                          model_root=root)
+    log.info("WARP fit in %.2f s; factors saved at %s", model.fitted.fit_seconds, root)
     return results
 
 
