@@ -1,14 +1,15 @@
 """A stored play-count table that batches of plays are merged into.
 
-Each merge writes a new snapshot of ``user_id, item_id, frequency`` and then
-records the batch in a ledger.  The current table is the snapshot of the
-newest ledger entry, so a merge that stops half way leaves the table as it
-was, and merging a batch that the ledger already holds is a no-op.  Nothing
-is ever deleted: a snapshot of an interrupted merge is simply never
-referenced.
-
-Snapshots are hash-partitioned files written by Spark; a merge is one
-union-and-aggregate over the previous snapshot and the batch's counts.
+The table is a base snapshot of ``user_id, item_id, frequency`` plus the
+counts of every batch merged since, each a small delta.  A merge writes only
+its batch's counts (work proportional to the batch, not the table) and then
+records the batch in a ledger; readers add the deltas to the base.  Every
+``compact_every`` merges the deltas are folded into a new base.
+
+An entry becomes visible only when its ledger record is committed, so a merge
+or compaction that stops half way leaves the table as it was, and merging a
+batch that the ledger already holds is a no-op.  Nothing is deleted: files of
+an interrupted write are never referenced.
 """
 
 from __future__ import annotations
@@ -31,21 +32,23 @@ COUNT_SCHEMA = T.StructType([
 LEDGER_SCHEMA = T.StructType([
     T.StructField("batch_id", T.StringType(), False),
     T.StructField("version", T.LongType(), False),
-    T.StructField("snapshot", T.StringType(), False),
+    T.StructField("kind", T.StringType(), False),      # 'base' or 'delta'
+    T.StructField("path", T.StringType(), False),
 ])
 
 
 class CountTable:
     """Play counts stored at ``root``, updated by idempotent batch merges."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = 16):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.compact_every = compact_every
 
     # -- ledger --------------------------------------------------------------
 
     def _ledger(self) -> list[dict]:
-        """All committed ledger entries, read in one scan (one row per merged batch).
+        """All committed ledger entries, read in one scan (one row per entry).
 
         An entry's file appears only when its write commits, so an interrupted
         write contributes nothing."""
@@ -53,57 +56,85 @@ class CountTable:
             return []
         rows = (self.spark.read.schema(LEDGER_SCHEMA).option("recursiveFileLookup", "true")
                 .parquet(f"{self.root}/ledger").collect())
-        return [r.asDict() for r in rows]
+        return sorted((r.asDict() for r in rows), key=lambda e: e["version"])
 
     def merged_batches(self) -> set[str]:
-        return {e["batch_id"] for e in self._ledger()}
+        return {e["batch_id"] for e in self._ledger() if e["kind"] == "delta" or e["version"] == 0}
 
-    def _head(self) -> dict | None:
-        entries = self._ledger()
-        return max(entries, key=lambda e: e["version"]) if entries else None
+    @staticmethod
+    def _live(entries: list[dict]) -> tuple[dict | None, list[dict]]:
+        """The newest base and the deltas recorded after it."""
+        bases = [e for e in entries if e["kind"] == "base"]
+        if not bases:
+            return None, []
+        base = bases[-1]
+        return base, [e for e in entries if e["kind"] == "delta" and e["version"] > base["version"]]
 
     # -- reading -------------------------------------------------------------
 
     def exists(self) -> bool:
-        return self._head() is not None
+        return bool(self._ledger())
 
-    def read(self) -> DataFrame:
-        head = self._head()
-        if head is None:
+    def _read_entries(self, base: dict | None, deltas: list[dict]) -> DataFrame:
+        if base is None:
             return self.spark.createDataFrame([], COUNT_SCHEMA)
-        return self.spark.read.schema(COUNT_SCHEMA).parquet(head["snapshot"])
+        parts = [self.spark.read.schema(COUNT_SCHEMA).parquet(base["path"])]
+        parts += [self.spark.read.schema(COUNT_SCHEMA).parquet(d["path"]) for d in deltas]
+        if len(parts) == 1:
+            return parts[0]
+        union = parts[0]
+        for p in parts[1:]:
+            union = union.unionByName(p)
+        return union.groupBy("user_id", "item_id").agg(F.sum("frequency").cast("long").alias("frequency"))
+
+    def read(self) -> DataFrame:
+        """The current counts: the base plus every later delta."""
+        return self._read_entries(*self._live(self._ledger()))
 
     # -- writing -------------------------------------------------------------
 
-    def _commit(self, counts: DataFrame, batch_id: str, version: int) -> None:
-        snapshot = f"{self.root}/snapshots/v={version}-{uuid.uuid4().hex[:12]}"
-        counts.select("user_id", "item_id", "frequency").write.parquet(snapshot)
-        entry = self.spark.createDataFrame([(batch_id, version, snapshot)], LEDGER_SCHEMA)
-        entry.coalesce(1).write.parquet(f"{self.root}/ledger/v{version}-{_safe(batch_id)}")
+    def _commit(self, counts: DataFrame, batch_id: str, version: int, kind: str) -> None:
+        path = f"{self.root}/data/v{version}-{kind}-{uuid.uuid4().hex[:12]}"
+        counts.select("user_id", "item_id", F.col("frequency").cast("long")).write.parquet(path)
+        entry = self.spark.createDataFrame([(batch_id, version, kind, path)], LEDGER_SCHEMA)
+        entry.coalesce(1).write.parquet(f"{self.root}/ledger/v{version}-{kind}-{_safe(batch_id)}")
 
     def create(self, counts: DataFrame, batch_id: str = "initial") -> "CountTable":
-        """Store ``counts`` as the first version; a table that already has a
-        version is left unchanged."""
+        """Store ``counts`` as the first base; a table that already has
+        entries is left unchanged."""
         if not self.exists():
-            self._commit(counts, batch_id, 0)
+            self._commit(counts, batch_id, 0, "base")
         return self
 
     def merge_counts(self, delta: DataFrame, batch_id: str) -> bool:
         """Add ``user_id, item_id, frequency`` rows of one batch.  Returns False
         when the batch was merged before (nothing is written)."""
-        head = self._head()
-        if head is not None and batch_id in self.merged_batches():
+        entries = self._ledger()
+        if any(e["batch_id"] == batch_id for e in entries):
             return False
-        current = self.read()
-        merged = (current.unionByName(delta.select("user_id", "item_id", F.col("frequency").cast("long")))
-                         .groupBy("user_id", "item_id").agg(F.sum("frequency").alias("frequency")))
-        self._commit(merged, batch_id, 0 if head is None else head["version"] + 1)
+        if not entries:
+            self._commit(delta, batch_id, 0, "base")
+            return True
+        version = entries[-1]["version"] + 1
+        self._commit(delta, batch_id, version, "delta")
+        base, deltas = self._live(entries)
+        if len(deltas) + 1 >= self.compact_every:
+            self.compact()
         return True
 
     def merge_plays(self, plays: DataFrame, batch_id: str) -> bool:
         """Count ``user_id, item_id`` plays of one batch and merge them."""
         return self.merge_counts(play_counts(plays), batch_id)
 
+    def compact(self) -> None:
+        """Fold the deltas into a new base (one aggregation over base and deltas)."""
+        entries = self._ledger()
+        base, deltas = self._live(entries)
+        if base is None or not deltas:
+            return
+        version = entries[-1]["version"] + 1
+        self._commit(self._read_entries(base, deltas), f"compaction:{version}", version, "base")
+
 
 def _safe(batch_id: str) -> str:
     return "".join(c if c.isalnum() or c in "-_." else "_" for c in batch_id)

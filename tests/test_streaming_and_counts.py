@@ -56,14 +56,29 @@ def test_count_table_merges_once(spark, data_root, tmp_path):
 def test_interrupted_merge_leaves_table_unchanged(spark, tmp_path):
     table = CountTable(spark, str(tmp_path / "counts"))
     table.create(spark.createDataFrame([(1, "a", 2)], "user_id long, item_id string, frequency long"))
-    # a snapshot written without its ledger entry, as after a crash mid-merge
+    # data written without its ledger entry, as after a crash mid-merge
     spark.createDataFrame([(9, "z", 99)], "user_id long, item_id string, frequency long") \
-        .write.parquet(str(tmp_path / "counts" / "snapshots" / "v=1-orphan"))
+        .write.parquet(str(tmp_path / "counts" / "data" / "v1-delta-orphan"))
     assert rows_of(table.read().collect()) == [(1, "a", 2)]
     table.merge_plays(spark.createDataFrame([(1, "a"), (2, "b")], "user_id long, item_id string"), "b2")
     assert rows_of(table.read().collect()) == [(1, "a", 3), (2, "b", 1)]
 
 
+def test_compaction_keeps_counts_and_ledger(spark, tmp_path):
+    table = CountTable(spark, str(tmp_path / "counts"), compact_every=3)
+    schema = "user_id long, item_id string"
+    table.create(spark.createDataFrame([(1, "a", 1)], "user_id long, item_id string, frequency long"))
+    for n in range(7):
+        table.merge_plays(spark.createDataFrame([(1, "a"), (n, f"i{n}")], schema), f"batch-{n}")
+    # a replayed batch, after compactions, is still recognized and ignored
+    assert table.merge_plays(spark.createDataFrame([(1, "a")], schema), "batch-3") is False
+    got = dict(((r["user_id"], r["item_id"]), r["frequency"]) for r in table.read().collect())
+    assert got[(1, "a")] == 1 + 7
+    assert all(got[(n, f"i{n}")] == 1 for n in range(7) if n != 1)
+    assert got[(1, "i1")] == 1
+    assert sum(e["kind"] == "base" for e in table._ledger()) >= 3
+
+
 def test_streamed_counts_equal_batch_counts(spark, data_root, tmp_path):
     _chunks(data_root, tmp_path / "src", parts=3)
     source = str(tmp_path / "src")
