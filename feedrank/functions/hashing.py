@@ -35,6 +35,6 @@ def unit_hash(seed: int, salt: str, *keys: Column | str) -> Column:
 
 
 def unit_hash_sql(seed: int, salt: str, *keys: str) -> str:
-    """The same draw as DuckDB SQL text, for reference queries."""
+    """The same draw as DuckDB SQL text, for SQL statements of the expected results."""
     key = " || '|' || ".join([f"'{seed}'", f"'{salt}'"] + [f"CAST({k} AS VARCHAR)" for k in keys])
     return f"(CAST(CAST('0x' || substr(md5({key}), 1, 8) AS UBIGINT) AS DOUBLE) / 4294967296.0)"

@@ -37,7 +37,7 @@ def encode_splits_job(spark: SparkSession, split_root: str, out_root: str) -> En
     return EncodedSplits(out_root, dictionary, encoded)
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------------
+# --- the same results as DuckDB SQL --------------------------------------------
 
 _DICT_CTE = f"""{PREPARED_SPLITS_CTE}, every AS (
   SELECT user_id, item_id, frequency, split FROM splits

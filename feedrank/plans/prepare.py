@@ -152,7 +152,7 @@ def prepare_test_job(test_log: DataFrame, root: str) -> tuple[Row, DataFrame]:
     return profile, stored
 
 
-# --- reference SQL (DuckDB) over the raw ``listens`` / ``listens_test`` tables ---
+# --- the same results as DuckDB SQL over the raw ``listens`` / ``listens_test`` tables
 
 PREPARED_SPLITS_CTE = f"""
 plays AS (
