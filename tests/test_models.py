@@ -101,3 +101,25 @@ def test_grid_search_resumes_without_refitting(spark, tmp_path):
     again = models.als_grid_search(splits, test, str(tmp_path / "grid"), k=10, grid=grid)
     assert again.skipped == [1, 2]
     assert sorted(r["map_at_k"] for r in again.results.collect()) == sorted(r["map_at_k"] for r in rows)
+
+
+def test_warp_splits_a_dominant_user_into_replicas(spark):
+    from feedrank.operators import warp
+
+    rng = np.random.default_rng(3)
+    rows = [(0, int(i), 1.0) for i in rng.choice(300, size=240, replace=False)]   # a third of all positives
+    rows += [(u, int(i), float(rng.integers(1, 4))) for u in range(1, 121) for i in rng.choice(300, size=4, replace=False)]
+    matrix = spark.createDataFrame(rows, "user_idx int, item_idx int, weight double")
+    users = spark.createDataFrame([(u,) for u in range(122)], "idx int")
+    items = spark.createDataFrame([(i,) for i in range(300)], "idx int")
+    fitted = warp.fit_warp(matrix, users, items, epochs=2, blocks=4)
+    assert fitted.replicated_users == 1
+    got = fitted.factors.collect()
+    assert sorted((r["side"], r["idx"]) for r in got) == sorted(
+        [("user", u) for u in range(122)] + [("item", i) for i in range(300)])
+    initial = {(r["side"], r["idx"]): r["features"] for r in warp.initial_factors(users, items, 10, 42).collect()}
+    hot = next(r for r in got if r["side"] == "user" and r["idx"] == 0)
+    assert len(hot["features"]) == 10 and all(np.isfinite(hot["features"]))
+    assert hot["features"] != pytest.approx(initial[("user", 0)])
+    untouched = next(r for r in got if r["side"] == "user" and r["idx"] == 121)
+    assert untouched["features"] == pytest.approx(initial[("user", 121)])
