@@ -28,6 +28,23 @@ def sample_users(counts: DataFrame, fraction: float = 0.5, seed: int = 42, salt:
     return counts.where(in_user_sample(fraction, seed, salt)).select("user_id").distinct()
 
 
+def sample_users_exact(counts: DataFrame, fraction: float = 0.5, seed: int = 42, salt: str = USER_SALT) -> DataFrame:
+    """Exactly ``round(n * fraction)`` of the ``n`` distinct users: those with the
+    smallest draws (ties by user id).
+
+    The users are numbered in draw order by the distributed dense numbering,
+    so no user list passes through the driver; only the count does.
+    """
+    from feedrank.operators.dictionary import dense_number
+
+    users = counts.select("user_id").distinct()
+    n = users.count()
+    keep = int(round(n * fraction))
+    draws = users.select(F.struct(unit_hash(seed, salt, "user_id").alias("draw"), "user_id").alias("key"))
+    numbered = dense_number(draws, "key", "pos")
+    return numbered.where(F.col("pos") <= keep).select(F.col("key.user_id").alias("user_id"))
+
+
 def restrict_to_sample(counts: DataFrame, fraction: float = 0.5, seed: int = 42, salt: str = USER_SALT) -> DataFrame:
     """Rows of ``counts`` whose user is in the sample (a filter, not a join)."""
     return counts.where(in_user_sample(fraction, seed, salt))

@@ -222,3 +222,14 @@ def test_ideal_dcg_matches_closed_sum(spark):
     got = {r["n"]: r["v"] for r in df.select("n", ideal_discount_sum(F.col("n"), 100).alias("v")).collect()}
     for n, v in got.items():
         assert v == pytest.approx(sum(1 / math.log2(r + 1) for r in range(1, min(n, 100) + 1)))
+
+
+def test_exact_user_sample_has_exact_size_and_smallest_draws(spark):
+    import hashlib
+
+    rows = [(u, "a", 1) for u in range(1, 202)] + [(5, "b", 2)]
+    counts = spark.createDataFrame(rows, "user_id long, item_id string, frequency long")
+    got = sorted(r["user_id"] for r in sampling.sample_users_exact(counts, 0.5, 42).collect())
+    draw = {u: int(hashlib.md5(f"42|user|{u}".encode()).hexdigest()[:8], 16) for u in range(1, 202)}
+    expected = sorted(sorted(draw, key=lambda u: (draw[u], u))[:round(201 * 0.5)])
+    assert got == expected
