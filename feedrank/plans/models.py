@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import itertools
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedrank.operators import dictionary, metrics, sampling
-from feedrank.operators.als import FittedALS, als_input, fit_als, read_factor_table
+from feedrank.operators.als import FittedALS, als_blocks, als_input, fit_als, read_factor_table
 from feedrank.operators.topk import factor_topk
 from feedrank.operators.warp import FittedWARP, decode_factors, fit_warp, split_factors
 from feedrank.plans.popularity import tie_key
@@ -196,15 +197,17 @@ def _finished_fits(spark: SparkSession, root: str) -> dict[int, Row]:
 
 
 def als_grid_search(splits: DataFrame, test: DataFrame, work_root: str, k: int = 100, seed: int = 42,
-                    grid: list[tuple[int, int, float, float]] | None = None) -> GridSearch:
+                    grid: list[tuple[int, int, float, float]] | None = None, parallelism: int = 1) -> GridSearch:
     """Fit every configuration on one persisted training input, score them all
     on validation in one batched top-k pass, pick the best by MAP (ties to the
     first grid position) and score only the winner on test.
 
     Each fit stores its factors in a folder of its own and then records
     ``work_root/fits/grid_pos=N``; a rerun finds those records and does not
-    refit.  The winner's factors and the dictionaries are saved below
-    ``work_root/best`` in the stored-model layout.
+    refit.  Up to ``parallelism`` configurations are fitted at once (each is
+    an independent set of Spark jobs on the shared persisted input, as in
+    MLlib's cross-validation).  The winner's factors and the dictionaries are
+    saved below ``work_root/best`` in the stored-model layout.
     """
     spark = splits.sparkSession
     grid = grid or als_grid()
@@ -212,20 +215,25 @@ def als_grid_search(splits: DataFrame, test: DataFrame, work_root: str, k: int =
     fits_root = f"{work_root}/fits"
     finished = _finished_fits(spark, fits_root)
     skipped = sorted(pos for pos, *_ in grid if pos in finished)
-    data = None
-    try:
-        for pos, rank, reg, alpha in grid:
-            if pos in finished:
-                continue
-            if data is None:
-                data = als_input(model_train(splits, seed=seed), dicts.users, dicts.items).persist()
+    todo = [g for g in grid if g[0] not in finished]
+    if todo:
+        data = als_input(model_train(splits, seed=seed), dicts.users, dicts.items).persist()
+        num_blocks = als_blocks(data.count(), spark.sparkContext.defaultParallelism)
+
+        def fit_one(config: tuple[int, int, float, float]) -> Row:
+            pos, rank, reg, alpha = config
             attempt = f"{work_root}/factors/{uuid.uuid4().hex[:12]}"
-            fitted = fit_als(data, dicts.users, dicts.items, rank, reg, alpha, 5, seed, factors_root=attempt)
+            fitted = fit_als(data, dicts.users, dicts.items, rank, reg, alpha, 5, seed,
+                             num_blocks=num_blocks, factors_root=attempt)
             record = (pos, rank, reg, alpha, fitted.fit_seconds, attempt)
             spark.createDataFrame([record], GRID_RESULT_SCHEMA).coalesce(1).write.parquet(f"{fits_root}/grid_pos={pos}")
-            finished[pos] = Row(**dict(zip(GRID_RESULT_SCHEMA.fieldNames(), record)))
-    finally:
-        if data is not None:
+            return Row(**dict(zip(GRID_RESULT_SCHEMA.fieldNames(), record)))
+
+        try:
+            with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+                for row in pool.map(fit_one, todo):
+                    finished[row["grid_pos"]] = row
+        finally:
             data.unpersist()
     fits = [finished[pos] for pos, *_ in grid]
     val = sampling.restrict_to_sample(split_rows(splits, "validation"), 0.5, seed, sampling.MODEL_SALT)
