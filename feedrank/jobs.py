@@ -72,26 +72,32 @@ def scan_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct listeners, distinct recordings and plays of the training log."""
     return support.log_profile(_train_plays(spark, data_dir))
 
 
 def test_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct listeners, distinct recordings and plays of the later test log."""
     return support.log_profile(_test_plays(spark, data_dir))
 
 
 def item_support(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recordings with more than five distinct listeners in the training log."""
     return support.item_support(support.play_counts(_train_plays(spark, data_dir)))
 
 
 def user_support(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listeners with more than five distinct recordings in the training log."""
     return support.user_support(support.play_counts(_train_plays(spark, data_dir)))
 
 
 def support_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training plays whose recording and listener pass the support thresholds, tested once."""
     return support.support_filter(_train_plays(spark, data_dir))
 
 
 def filtered_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size of the training log after the one-pass support filter."""
     counts = prepare.filtered_counts(_train_plays(spark, data_dir))
     return counts.agg(
         F.count_distinct("user_id").alias("num_users"),
@@ -101,14 +107,17 @@ def filtered_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def play_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per listener and recording of the training log, with its number of plays."""
     return support.play_counts(_train_plays(spark, data_dir))
 
 
 def filtered_play_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Play counts after the one-pass support filter: the table the splits are drawn from."""
     return prepare.filtered_counts(_train_plays(spark, data_dir))
 
 
 def iterated_support_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays of the stable support core: every recording and listener keeps more than five partners."""
     kept, rounds = support.iterated_support_filter(_train_plays(spark, data_dir))
     log.info("support filter stable after %d removing rounds", rounds)
     return kept
@@ -117,18 +126,22 @@ def iterated_support_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- sampling and splits ----------------------------------------------------
 
 def sample_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reproducible half sample of the listeners who survive the support filter."""
     return sampling.sample_users(prepare.filtered_counts(_train_plays(spark, data_dir)))
 
 
 def sampled_play_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Filtered play counts of the sampled listeners."""
     return prepare.sampled_counts(_train_plays(spark, data_dir))
 
 
 def split_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About 80 percent of each sampled listener's play counts, drawn per pair."""
     return sampling.split_train(prepare.sampled_counts(_train_plays(spark, data_dir)))
 
 
 def split_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sampled play counts that did not go to train."""
     return sampling.split_validation(prepare.sampled_counts(_train_plays(spark, data_dir)))
 
 
@@ -141,18 +154,22 @@ def prepare_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per prepared split."""
     return prepare.split_sizes(_splits(spark, data_dir))
 
 
 def user_item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recordings per listener in each prepared split."""
     return prepare.user_item_counts(_splits(spark, data_dir))
 
 
 def split_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and validation sizes of listeners present in both splits."""
     return prepare.split_audit(_splits(spark, data_dir))
 
 
 def most_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty listeners with the most prepared rows."""
     return prepare.most_active_users(prepare.split_audit(_splits(spark, data_dir)))
 
 
@@ -183,14 +200,17 @@ def scan_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- popularity -------------------------------------------------------------
 
 def damped_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Damped popularity (beta 10) of every recording in the train split."""
     return pop.damped_popularity(_split(spark, data_dir, "train"), BETA)
 
 
 def popular_topk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hundred most popular recordings (beta 10), in rank order."""
     return pop.popular_topk(pop.damped_popularity(_split(spark, data_dir, "train"), BETA), K)
 
 
 def popularity_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shared top-100 list for every validation listener."""
     splits = _splits(spark, data_dir)
     train = splits.where(F.col("split") == "train")
     users = splits.where(F.col("split") == "validation").select("user_id")
@@ -198,6 +218,7 @@ def popularity_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ground_truth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listener's held-out recordings in validation and in test, as sorted arrays."""
     val = _split(spark, data_dir, "validation").withColumn("split", F.lit("validation"))
     test = _test_counts(spark, data_dir)
     heldout = val.select("split", "user_id", "item_id").unionByName(test.select("split", "user_id", "item_id"))
@@ -205,10 +226,12 @@ def ground_truth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def popularity_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation MAP, precision and NDCG at 100 of the beta-10 popularity list."""
     return pop_plans.popularity_validate(_splits(spark, data_dir), BETA, K)
 
 
 def popularity_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation metrics for beta 0, 10, ..., 90 with the best beta marked."""
     return pop_plans.popularity_sweep(_splits(spark, data_dir), pop.DEFAULT_BETAS, K)
 
 
@@ -218,6 +241,7 @@ def _best_beta(splits: DataFrame) -> int:
 
 
 def best_params(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The beta with the highest validation MAP."""
     return pop_plans.best_params(popularity_sweep(spark, data_dir), "beta", ["beta", "map_at_k"])
 
 
@@ -228,6 +252,7 @@ def popularity_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def popular_chart_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top-100 list with artist and title from the catalog."""
     top = popular_topk(spark, data_dir)
     return pop_plans.chart_titles(top, tables.read_tracks(spark, data_dir))
 
@@ -243,11 +268,13 @@ def _popularity_lists(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
 
 
 def eval_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each validation listener's popularity list beside their held-out recordings."""
     recs, val = _popularity_lists(spark, data_dir)
     return metrics.eval_pairs(recs, metrics.ground_truth(val))
 
 
 def user_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-listener AP, precision and NDCG at 100 of the popularity list on validation."""
     recs, val = _popularity_lists(spark, data_dir)
     users = metrics.evaluated_users(recs, val)
     return metrics.per_user_metrics(users, metrics.list_hits(recs, val, K), K).select(
@@ -260,14 +287,17 @@ def _mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def map_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean average precision at 100 of the popularity list on validation."""
     return _mean(spark, data_dir).select("num_users", "map_at_k")
 
 
 def precision_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean precision at 100 of the popularity list on validation."""
     return _mean(spark, data_dir).select("num_users", "precision_at_k")
 
 
 def ndcg_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean NDCG at 100 of the popularity list on validation."""
     return _mean(spark, data_dir).select("num_users", "ndcg_at_k")
 
 
@@ -278,10 +308,12 @@ def _all_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_item_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One dense 1-based number per recording of all three splits."""
     return dictionary.encode_item_ids(_all_splits(spark, data_dir))
 
 
 def encode_user_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One dense 1-based 32-bit number per listener of all three splits."""
     return dictionary.encode_user_ids(_all_splits(spark, data_dir))
 
 
@@ -290,6 +322,7 @@ def _universe(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]
 
 
 def id_universe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """0-based matrix indices of every listener and recording of the three splits."""
     users, items = _universe(spark, data_dir)
     return dictionary.id_universe(users, items)
 
@@ -307,6 +340,7 @@ def encode_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_model_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The second, independent half sample of training listeners that the factor models use."""
     return sampling.sample_users(_split(spark, data_dir, "train"), salt=sampling.MODEL_SALT)
 
 
@@ -318,17 +352,20 @@ def _stored_model(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
 
 
 def factor_topk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top-100 recordings of every listener of the stored model."""
     users, items = _stored_model(spark, data_dir)
     return topk.factor_topk(users, items, K)
 
 
 def factor_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-listener precision at 100 of the stored model on the test log."""
     users, items = _stored_model(spark, data_dir)
     per_user = scoring.factor_user_metrics(users, items, metrics.truth_pairs(_test_plays(spark, data_dir)), K)
     return per_user.select("user_id", F.col("precision").alias("precision_at_k"))
 
 
 def saved_model_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test MAP, precision and NDCG at 100 of the stored model."""
     users, items = _stored_model(spark, data_dir)
     return scoring.evaluate_factors(users, items, metrics.truth_pairs(_test_plays(spark, data_dir)), K)
 
@@ -343,12 +380,14 @@ def als_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def als_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top-100 recordings per validation listener from ALS with the default configuration."""
     splits = _splits(spark, data_dir)
     fitted = models.als_fit(splits, _test_counts(spark, data_dir))
     return models.als_recommend(fitted, models.split_rows(splits, "validation"), K)
 
 
 def als_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ALS with the default configuration: validation and test metrics; the model is saved."""
     ev = models.als_evaluate(_splits(spark, data_dir), _test_counts(spark, data_dir), k=K,
                              model_root=new_work_dir(spark, "als"))
     log.info("ALS fit in %.2f s; model saved at %s", ev.fitted.fit_seconds, ev.model_root)
@@ -356,6 +395,7 @@ def als_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def als_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 27-configuration ALS grid by validation MAP, with the winner scored on test."""
     search = models.als_grid_search(_splits(spark, data_dir), _test_counts(spark, data_dir),
                                     new_work_dir(spark, "als-grid"), k=K)
     return search.results
@@ -369,12 +409,14 @@ def warp_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warp_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top-100 recordings per test listener from WARP with the default parameters."""
     test = _test_counts(spark, data_dir)
     model = models.warp_fit(_splits(spark, data_dir), test)
     return models.warp_recommend(model, test.select("user_id"), K)
 
 
 def warp_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """WARP with the default parameters: validation and test metrics; the factors are saved."""
     root = new_work_dir(spark, "warp")
     model, results = models.warp_evaluate(_splits(spark, data_dir), _test_counts(spark, data_dir), k=K,
                                           model_root=root)
@@ -383,6 +425,7 @@ def warp_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Popularity, ALS and WARP on the same listeners of validation and test."""
     splits = _splits(spark, data_dir)
     test = _test_counts(spark, data_dir)
     beta = _best_beta(splits)
@@ -393,14 +436,17 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- approximate profiles -----------------------------------------------------
 
 def approx_log_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct listeners and recordings, exact plays, of the training log."""
     return approx.approx_log_profile(_train_plays(spark, data_dir))
 
 
 def approx_item_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct listeners and exact plays of every recording."""
     return approx.approx_item_listeners(_train_plays(spark, data_dir))
 
 
 def approx_popular_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recordings with at least one percent of all plays, found with mergeable summaries."""
     return approx.heavy_hitters(_train_plays(spark, data_dir))
 
 
@@ -432,10 +478,12 @@ def _streamed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_play_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Play counts kept by streaming the training log into a stored count table."""
     return _streamed_counts(spark, data_dir)
 
 
 def stream_item_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays and distinct listeners per recording from the streamed count table."""
     return stream_counts.item_listeners(_streamed_counts(spark, data_dir))
 
 

@@ -10,14 +10,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from feedrank.operators import support
 from feedrank.operators.sampling import MODEL_DRAW_SQL, SPLIT_DRAW_SQL, USER_DRAW_SQL, assign_split, restrict_to_sample
 from feedrank.session import cut_lineage
 from feedrank.sources.listens import plays as attributable_plays
-from feedrank.sources.splits import write_splits
+from feedrank.sources.splits import read_split_table, scan_splits, write_splits
 
 
 def pair_counts(plays: DataFrame, materialize: bool = False) -> DataFrame:
@@ -84,20 +84,16 @@ def split_audit(splits: DataFrame) -> DataFrame:
 
 def most_active_users(audit: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` users with the largest total, ties to the smaller id; a top-n
-    (TakeOrderedAndProject), not a full sort."""
+    (TakeOrderedAndProject), not a full sort.  The numbering window sees only
+    those ``n`` rows."""
     top = audit.orderBy(F.desc("total_count"), F.asc("user_id")).limit(n)
+    order = Window.orderBy(F.desc("total_count"), F.asc("user_id"))
     return top.select(
-        F.row_number().over(_rank_window()).cast("int").alias("position"),
+        F.row_number().over(order).cast("int").alias("position"),
         "user_id", "train_count", "val_count", "total_count",
     )
 
 
-def _rank_window():
-    from pyspark.sql import Window
-    # at most n rows reach this window
-    return Window.orderBy(F.desc("total_count"), F.asc("user_id"))
-
-
 @dataclass
 class PreparedSplits:
     """What the preparation job produced and measured."""
@@ -119,8 +115,6 @@ def prepare_splits_job(log: DataFrame, root: str, more_than: int = 5, user_fract
     test split is left as it is.  The audit tables are computed from the stored
     table, so the split is drawn once.
     """
-    from feedrank.sources.splits import read_split_table
-
     plays = attributable_plays(log)
     counts = pair_counts(plays, materialize=True)
     before = counts.agg(
@@ -143,8 +137,6 @@ def prepare_splits_job(log: DataFrame, root: str, more_than: int = 5, user_fract
 
 def prepare_test_job(test_log: DataFrame, root: str) -> tuple[Row, DataFrame]:
     """Profile the test log and store its play counts as the ``test`` split."""
-    from feedrank.sources.splits import scan_splits
-
     plays = attributable_plays(test_log)
     profile = support.log_profile(plays).first()
     write_splits(test_counts(plays), root)
