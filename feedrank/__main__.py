@@ -43,7 +43,8 @@ def main(argv: list[str] | None = None) -> int:
 
     from feedrank import jobs
 
-    logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
+    logging.basicConfig(level=logging.WARNING, format="%(asctime)s %(name)s %(message)s")
+    logging.getLogger("feedrank").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"feedrank-{args.job}").getOrCreate()
     result = getattr(jobs, args.job)(spark, args.data_dir)
     result.write.mode("overwrite").parquet(args.out_dir)
