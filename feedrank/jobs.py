@@ -214,7 +214,7 @@ def popularity_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     splits = _splits(spark, data_dir)
     train = splits.where(F.col("split") == "train")
     users = splits.where(F.col("split") == "validation").select("user_id")
-    return pop.popularity_recommend(users, pop.popular_topk(pop.damped_popularity(train, BETA), K))
+    return pop.popularity_recommend(users, pop.popular_topk(pop.damped_popularity(train, BETA), K), K)
 
 
 def ground_truth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -263,7 +263,7 @@ def _popularity_lists(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
     splits = _splits(spark, data_dir)
     train = splits.where(F.col("split") == "train")
     val = splits.where(F.col("split") == "validation").select("user_id", "item_id")
-    recs = pop.popularity_recommend(val.select("user_id"), pop.popular_topk(pop.damped_popularity(train, BETA), K))
+    recs = pop.popularity_recommend(val.select("user_id"), pop.popular_topk(pop.damped_popularity(train, BETA), K), K)
     return recs, val
 
 

@@ -67,15 +67,15 @@ def popular_topk_grid(train: DataFrame, betas: Sequence[float] = DEFAULT_BETAS,
                   .select("beta", "rank", "item_id", "score"))
 
 
-def popularity_recommend(users: DataFrame, top: DataFrame) -> DataFrame:
+def popularity_recommend(users: DataFrame, top: DataFrame, k: int = 100) -> DataFrame:
     """Every user gets the same list: ``user_id, rank, item_id``.
 
-    The list side holds at most k rows, a bound fixed by the caller, so it is
-    broadcast and the users are never shuffled.
+    Each user row is expanded to ranks 1..k and joined on rank to the list,
+    which holds at most k rows (a bound fixed by the caller) and is broadcast,
+    so the users are never shuffled for the join.
     """
-    return (users.select("user_id").distinct()
-                 .join(F.broadcast(top.select("rank", "item_id")), how="cross")
-                 .select("user_id", "rank", "item_id"))
+    ranks = users.select("user_id").distinct().select("user_id", F.explode(F.sequence(F.lit(1), F.lit(k))).alias("rank"))
+    return ranks.join(F.broadcast(top.select("rank", "item_id")), "rank").select("user_id", "rank", "item_id")
 
 
 def shared_list_hits(truth: DataFrame, top: DataFrame, by: Sequence[str] = ()) -> DataFrame:

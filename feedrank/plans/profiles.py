@@ -32,13 +32,18 @@ def late_arrivals(log: DataFrame, late_after_days: int = 1) -> DataFrame:
 
 def catalog_coverage(recs: DataFrame, catalog: DataFrame) -> DataFrame:
     """``num_users, num_recommended, catalog_size, coverage`` of ranked lists
-    ``user_id, rank, item_id`` against a catalog of ``item_id`` rows."""
-    listed = recs.agg(F.count_distinct("user_id").alias("num_users"),
-                      F.count_distinct("item_id").alias("num_recommended"))
-    size = catalog.agg(F.count_distinct("item_id").alias("catalog_size"))
-    return listed.join(F.broadcast(size), F.lit(True)).select(
-        "num_users", "num_recommended", "catalog_size",
-        (F.col("num_recommended").cast("double") / F.col("catalog_size").cast("double")).alias("coverage"))
+    ``user_id, rank, item_id`` against a catalog of ``item_id`` rows.
+
+    The lists and the catalog are stacked and counted in one aggregation."""
+    stacked = recs.select("user_id", "item_id", F.lit(None).cast("string").alias("catalog_item")).unionByName(
+        catalog.select(F.lit(None).cast("long").alias("user_id"), F.lit(None).cast("string").alias("item_id"),
+                       F.col("item_id").alias("catalog_item")))
+    counts = stacked.agg(F.count_distinct("user_id").alias("num_users"),
+                         F.count_distinct("item_id").alias("num_recommended"),
+                         F.count_distinct("catalog_item").alias("catalog_size"))
+    return counts.select("num_users", "num_recommended", "catalog_size",
+                         (F.col("num_recommended").cast("double") / F.col("catalog_size").cast("double"))
+                         .alias("coverage"))
 
 
 LATE_ARRIVALS_SQL = f"""
