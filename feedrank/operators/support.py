@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedrank.session import cut_lineage
+from feedrank.session import cut_lineage, release
 
 
 def play_counts(plays: DataFrame) -> DataFrame:
@@ -72,7 +72,8 @@ def iterated_support(counts: DataFrame, more_than: int = 5, max_rounds: int = 10
     creates new failures' opposites, so the sequence shrinks to the unique
     fixed point (the (k+1)-core of the bipartite graph).  Every round is
     checkpointed so the plan stays one round deep.  Returns the pairs and the
-    number of rounds that removed something.
+    number of rounds that removed something.  Each round's copy is removed
+    once the next one is written.
     """
     current = cut_lineage(counts.select("user_id", "item_id", "frequency"))
     size = current.count()
@@ -81,7 +82,9 @@ def iterated_support(counts: DataFrame, more_than: int = 5, max_rounds: int = 10
         nxt = cut_lineage(supported_counts(current, more_than))
         nxt_size = nxt.count()
         if nxt_size == size:
+            release(nxt)
             return current, rounds
+        release(current)
         rounds += 1
         current, size = nxt, nxt_size
     raise RuntimeError(f"support filter did not converge in {max_rounds} rounds")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from feedrank.operators import support
 from feedrank.operators.sampling import MODEL_DRAW_SQL, SPLIT_DRAW_SQL, USER_DRAW_SQL, assign_split, restrict_to_sample
-from feedrank.session import cut_lineage
+from feedrank.session import cut_lineage, release
 from feedrank.sources.listens import plays as attributable_plays
 from feedrank.sources.splits import read_split_table, scan_splits, write_splits
 
@@ -130,6 +130,7 @@ def prepare_splits_job(log: DataFrame, root: str, more_than: int = 5, user_fract
     ).first()
     rows = assign_split(restrict_to_sample(kept, user_fraction, seed), train_fraction, seed)
     write_splits(rows, root)
+    release(counts)
     stored = read_split_table(log.sparkSession, root).where(F.col("split").isin("train", "validation"))
     sizes = {r["split"]: r["num_rows"] for r in split_sizes(stored).collect()}
     return PreparedSplits(root, before, after, sizes, split_audit(stored), stored)

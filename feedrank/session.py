@@ -31,6 +31,10 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or path
 
 
+# folders handed out by new_work_dir in this process; only these may be removed
+_CREATED: set[str] = set()
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder below the shared checkpoint folder.
 
@@ -38,7 +42,26 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     folder per call means a run never touches another run's output.
     """
     base = shared_dir(spark)
-    return f"{base.rstrip('/')}/feedrank-{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{base.rstrip('/')}/feedrank-{name}-{uuid.uuid4().hex[:12]}"
+    _CREATED.add(path)
+    return path
+
+
+def release(df: DataFrame) -> None:
+    """Remove the folder behind a DataFrame returned by :func:`cut_lineage`,
+    once nothing will read it again.
+
+    Only folders created by :func:`new_work_dir` in this process are removed;
+    anything else is left alone.
+    """
+    path = getattr(df, "_feedrank_path", None)
+    if path is None or path not in _CREATED:
+        return
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+    _CREATED.discard(path)
 
 
 def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
@@ -53,7 +76,9 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     spark = df.sparkSession
     path = new_work_dir(spark, name)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    out = spark.read.schema(df.schema).parquet(path)
+    out._feedrank_path = path
+    return out
 
 
 def local_path(path: str) -> str:

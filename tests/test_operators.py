@@ -233,3 +233,22 @@ def test_exact_user_sample_has_exact_size_and_smallest_draws(spark):
     draw = {u: int(hashlib.md5(f"42|user|{u}".encode()).hexdigest()[:8], 16) for u in range(1, 202)}
     expected = sorted(sorted(draw, key=lambda u: (draw[u], u))[:round(201 * 0.5)])
     assert got == expected
+
+
+def test_release_removes_only_own_intermediates(spark, tmp_path):
+    import os
+
+    from feedrank.session import cut_lineage, local_path, release
+
+    staged = cut_lineage(spark.range(5).toDF("x"), "probe")
+    path = local_path(staged._feedrank_path)
+    assert os.path.isdir(path)
+    release(staged)
+    assert not os.path.exists(path)
+
+    outside = str(tmp_path / "kept")
+    spark.range(3).write.parquet(outside)
+    foreign = spark.read.parquet(outside)
+    foreign._feedrank_path = outside
+    release(foreign)
+    assert os.path.isdir(outside)
