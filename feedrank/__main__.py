@@ -1,7 +1,7 @@
 """Run one job over a data folder and store its result.
 
-    spark-submit --py-files feedrank.zip -m feedrank JOB DATA_DIR OUT_DIR
-    python -m feedrank JOB DATA_DIR OUT_DIR        (uses the default master)
+    python -m feedrank JOB DATA_DIR OUT_DIR
+    spark-submit --py-files feedrank.zip feedrank/__main__.py JOB DATA_DIR OUT_DIR
 
 JOB is any function name of :mod:`feedrank.jobs` (for example
 ``prepare_splits`` or ``popularity_sweep``); the result is written to OUT_DIR
