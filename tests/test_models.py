@@ -123,3 +123,38 @@ def test_warp_splits_a_dominant_user_into_replicas(spark):
     assert hot["features"] != pytest.approx(initial[("user", 0)])
     untouched = next(r for r in got if r["side"] == "user" and r["idx"] == 121)
     assert untouched["features"] == pytest.approx(initial[("user", 121)])
+
+
+def test_topk_on_als_factors_agrees_with_mllib_and_survives_reload(spark, tmp_path):
+    from pyspark.ml.recommendation import ALSModel
+
+    from feedrank.operators.als import als_input
+    from feedrank.sources.factors import load_factors
+
+    splits, test = _planted(spark, n_users=80, n_items=100)
+    dicts = models.shared_dictionaries(splits, test)
+    fitted = models.als_fit(splits, test, rank=6, dicts=dicts)
+    users = models.split_rows(splits, "validation").select("user_id").distinct()
+    mine = models.recommend(fitted.user_factors, fitted.item_factors, users, 10).collect()
+    # MLlib's own lists, decoded through the same dictionaries
+    known = als_input(models.model_train(splits), dicts.users, dicts.items).select("user_idx").distinct()
+    theirs = fitted.model.recommendForUserSubset(known, 10).select(
+        "user_idx", F.posexplode("recommendations").alias("pos", "rec")).select(
+        "user_idx", (F.col("pos") + 1).alias("rank"), F.col("rec.item_idx").alias("item_idx"),
+        F.col("rec.rating").alias("rating"))
+    theirs = theirs.join(dicts.users, "user_idx").join(dicts.items, "item_idx").collect()
+    mine_scores = {(r["user_id"], r["rank"]): r["score"] for r in mine}
+    their_scores = {(r["user_id"], r["rank"]): r["rating"] for r in theirs
+                    if r["user_id"] in {m["user_id"] for m in mine}}
+    assert set(mine_scores) == set(their_scores)
+    for key, score in mine_scores.items():
+        assert score == pytest.approx(their_scores[key], rel=1e-4, abs=1e-5)
+
+    root = str(tmp_path / "model")
+    models.save_als(fitted, dicts, root)
+    reloaded = ALSModel.load(f"{root}/als_model")
+    assert reloaded.rank == fitted.model.rank
+    u2, i2 = load_factors(spark, f"{root}/factors")
+    again = models.recommend(u2, i2, users, 10).collect()
+    assert sorted((r["user_id"], r["rank"], r["item_id"]) for r in again) == \
+        sorted((r["user_id"], r["rank"], r["item_id"]) for r in mine)
