@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedrank.session import cut_lineage, ship_library
+from feedrank.session import cut_lineage, release, ship_library
 
 # relative standard deviation of HyperLogLog++: 0.01 gives 16384 registers,
 # 0.02 gives 4096 registers (Spark rounds up to a power of two)
@@ -83,6 +83,7 @@ def heavy_hitters(plays: DataFrame, share: float = 0.01, error: float = 0.0005)
     summaries = cut_lineage(summaries)
     n = summaries.where("is_total").agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
     merged = cut_lineage(summaries.where(~F.col("is_total")).groupBy("item_id").agg(F.sum("count").alias("count")))
+    release(summaries)
     # the (counters + 1)-th largest merged counter: a top-n of bounded size
     ranked = merged.orderBy(F.desc("count"), F.asc("item_id")).limit(counters + 1)
     stats = ranked.agg(F.count(F.lit(1)).alias("rows"), F.min("count").alias("low")).first()
