@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import os
+import re
+import unicodedata
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -16,9 +18,10 @@ from tokenizers import Tokenizer
 from feedrank.llm.words import text_slices
 from feedrank.session import ship_library
 
-CACHED_WORDS = 400_000
+CACHED_PIECES = 1_000_000
+LONG_PIECE = 64  # bytes; longer pieces are merged one by one
 _WHITE = regex.compile("[\t-\r \x85\xa0  -     　]+")
-_NOT_WHITE = regex.compile("[\x1c-\x1f]")  # str.split() breaks there, the tokenizer does not
+_SIMPLE = re.compile("[\\0-\u024f]*").fullmatch
 _NONE = 1 << 62
 
 
@@ -81,79 +84,160 @@ def merge(symbols: list[int], ranks: dict[int, int], merged: list[int]) -> list[
     return [s for s in symbols if s >= 0]
 
 
-class WordEncoder:
-    """Token ids of texts, word by word, with a bounded cache of words already seen.
-
-    It fits tokenizers that drop white space, so that a text's ids are those of
-    its words in order.  ``encode_words`` gives the ids of new words.
+class MergeTable:
+    """Ranks and results of merges, also for many short pieces at once."""
+
+    def __init__(self, pairs: list[tuple[int, int]], merged: list[int]):
+        self.merged = merged
+        self.ranks = {a << 20 | b: rank for rank, (a, b) in reversed(list(enumerate(pairs)))}
+        self.keys = np.array(sorted(self.ranks), np.int64)
+        self.key_ranks = np.array([self.ranks[k] for k in self.keys.tolist()], np.int64)
+        self.results = np.array(merged, np.int64)
+
+    def rank(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        key = a << 20 | b
+        at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+        return np.where(self.keys[at] == key, self.key_ranks[at], -1)
+
+    def merge_rows(self, symbols: np.ndarray) -> np.ndarray:
+        """:func:`merge` of every row at once: a segment tree for each row, one merge of each row a step.
+
+        Rows are padded with -1 to a power of two, and so are the results, in place of merged symbols too.
+        """
+        n, size = symbols.shape
+        bits = size.bit_length() - 1
+        out = symbols
+        symbols = np.concatenate([symbols, np.full((n, 1), -1)], 1)
+        after = np.tile(np.arange(1, size + 2), (n, 1))
+        before = np.tile(np.arange(-1, size), (n, 1))
+        tree = np.full((n, 2 * size), _NONE)
+
+        def value(rank: np.ndarray, at: np.ndarray) -> np.ndarray:
+            return np.where(rank < 0, _NONE, rank << bits | at)
+
+        tree[:, size:] = value(self.rank(symbols[:, :-1], symbols[:, 1:]), np.arange(size))
+        for i in range(size - 1, 0, -1):
+            tree[:, i] = np.minimum(tree[:, 2 * i], tree[:, 2 * i + 1])
+        rows = np.arange(n)
+        while True:
+            going = tree[:, 1] < _NONE
+            if not going.all():
+                out[rows[~going]] = symbols[~going, :-1]
+                if not going.any():
+                    return out
+                rows, symbols, after, before, tree = rows[going], symbols[going], after[going], before[going], tree[going]
+            w, best = np.arange(len(rows)), tree[:, 1]
+            i = best & (size - 1)
+            gone = after[w, i]
+            j, h = after[w, gone], before[w, i]
+            new = self.results[best >> bits]
+            symbols[w, i], symbols[w, gone] = new, -1
+            after[w, i], before[w, j] = j, i
+            for leaf, x in ((gone, _NONE), (i, value(self.rank(new, symbols[w, j]), i)),
+                            (h % size, value(self.rank(np.where(h < 0, -1, symbols[w, h]), new), h))):
+                node = leaf + size
+                tree[w, node] = x
+                for _ in range(bits):
+                    node >>= 1
+                    tree[w, node] = np.minimum(tree[w, 2 * node], tree[w, 2 * node + 1])
+
+
+class TextEncoder:
+    """Token ids of whole texts, piece by piece, with a bounded cache of the pieces already seen.
+
+    It fits tokenizer files that lower-case a text, drop its white space and
+    split it by one pattern, so that a text's ids are those of its pieces in
+    order.  ``encode_pieces`` gives the ids of new pieces.  Characters beyond
+    the Latin blocks are normalised and split by the file's own rules.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], list[list[int]]]):
-        self.encode_words = encode_words
+    def __init__(self, text: str, encode_pieces: Callable[[list[str]], list[bytes]]):
+        spec = json.loads(text)
+        library = Tokenizer.from_str(text)
+        self.encode_pieces = encode_pieces
+        self.normalizer, self.splitter = library.normalizer, library.pre_tokenizer
+        self.special = {t["content"]: np.array([t["id"]], "<u4").tobytes() for t in spec["added_tokens"]}
+        self.cut = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
+        self.codes = {c: i for i, c in enumerate(byte_letters())}
+        self.pattern = re.compile(_latin(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]))
         self.cache: dict[str, bytes] = {}
 
+    def split(self, text: str) -> list[str]:
+        """The text's pieces, normalised; special tokens are pieces."""
+        if self.cut and "<" in text and len(parts := self.cut.split(text)) > 1:
+            return [p for part in parts for p in ([part] if part in self.special else self.split(part))]
+        if _SIMPLE(text):
+            return self.pattern.findall(text.lower())
+        out: list[str] = []
+        for word in _WHITE.split(text):
+            if _SIMPLE(word):
+                out += self.pattern.findall(word.lower())
+            else:
+                out += [bytes(self.codes[c] for c in p).decode()
+                        for p, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(word))]
+        return out
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of every text as little-endian unsigned 32-bit integers; none for null."""
-        split = [[] if not t else _WHITE.split(t) if _NOT_WHITE.search(t) else t.split() for t in texts]
-        if len(self.cache) > CACHED_WORDS:
+        split = [self.split(t) if t else [] for t in texts]
+        if len(self.cache) > CACHED_PIECES:
             self.cache.clear()
+        self.cache.update(self.special)
         new = list(set().union(*split) - self.cache.keys())
-        self.cache.update(zip(new, (np.array(ids, "<u4").tobytes() for ids in self.encode_words(new))))
+        self.cache.update(zip(new, self.encode_pieces(new)))
         get = self.cache.__getitem__
-        return [b"".join(map(get, words)) for words in split]
+        return [b"".join(map(get, pieces)) for pieces in split]
 
 
-class WordBpe:
-    """BPE with word ends, read from a ``tokenizers`` file whose text is lower-cased and stripped of white space.
+def _latin(pattern: str) -> str:
+    """The splitting pattern for texts below U+0250, with its letter and number classes spelled out."""
+    below = [chr(i) for i in range(0x250)]
+    for kind in "LN":
+        pattern = pattern.replace(f"\\p{{{kind}}}", "".join(c for c in below if unicodedata.category(c)[0] == kind))
+    return pattern.replace("\\s", "\t-\r \x85\xa0")
 
-    The file's own normalizer and splitter are used for characters outside the
-    Latin blocks; the merges are :func:`merge`.
-    """
+
+class WordBpe:
+    """A BPE model with word ends from a tokenizer file: :func:`merge` to encode, a lookup to decode."""
 
     def __init__(self, text: str):
         spec = json.loads(text)
         model = spec["model"]
         if model["type"] != "BPE" or not model.get("end_of_word_suffix") or spec.get("decoder"):
             raise ValueError("a BPE tokenizer with word ends and without a decoder is needed")
-        library = Tokenizer.from_str(text)
-        self.normalizer, self.splitter = library.normalizer, library.pre_tokenizer
         vocab, end = model["vocab"], model["end_of_word_suffix"]
         pairs = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
-        self.ranks = {vocab[a] << 20 | vocab[b]: rank for rank, (a, b) in reversed(list(enumerate(pairs)))}
-        self.merged = [vocab[a + b] for a, b in pairs]
+        self.merges = MergeTable([(vocab[a], vocab[b]) for a, b in pairs], [vocab[a + b] for a, b in pairs])
         letters = byte_letters()
-        self.inner, self.last = [vocab.get(c) for c in letters], [vocab.get(c + end) for c in letters]
-        self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.cut = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self.simple = regex.compile("[\0-ɏ]*")
-        self.pattern = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-        self.tokens = {i: t for t, i in (vocab | self.special).items()}
-        self.pieces: dict[bytes, list[int]] = {}
-
-    def split(self, word: str) -> list[bytes]:
-        """Normalised pieces of a word that are merged separately."""
-        if self.simple.fullmatch(word):
-            return [p.encode() for p in self.pattern.findall(word.lower())]
-        code = {c: i for i, c in enumerate(byte_letters())}
-        return [bytes(code[c] for c in p) for p, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(word))]
-
-    def encode_words(self, words: list[str]) -> list[list[int]]:
-        if len(self.pieces) > CACHED_WORDS:
-            self.pieces.clear()
-        out = []
-        for word in words:
-            ids: list[int] = []
-            for part in self.cut.split(word) if self.cut and "<" in word else [word]:
-                if part in self.special:
-                    ids.append(self.special[part])
-                    continue
-                for piece in self.split(part):
-                    known = self.pieces.get(piece)
-                    if known is None:
-                        known = self.pieces[piece] = merge(
-                            [self.inner[b] for b in piece[:-1]] + [self.last[piece[-1]]], self.ranks, self.merged)
-                    ids += known
-            out.append(ids)
+        self.inner = np.array([vocab.get(c, -1) for c in letters])
+        self.last = np.array([vocab.get(c + end, -1) for c in letters])
+        every = vocab | {t["content"]: t["id"] for t in spec["added_tokens"]}
+        self.tokens = [""] * (max(every.values()) + 1)
+        for token, i in every.items():
+            self.tokens[i] = token
+        self.encoder = TextEncoder(text, self.encode_pieces)
+
+    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """Ids of each piece; short ones are merged together, by size of their trees."""
+        coded = [p.encode() for p in pieces]
+        lengths = np.array([len(c) for c in coded], np.int64)
+        out: list = [b""] * len(pieces)
+        sizes = 1 << np.ceil(np.log2(np.maximum(lengths, 2))).astype(np.int64)
+        for size in np.unique(sizes).tolist():
+            rows = np.flatnonzero(sizes == size)
+            if size > LONG_PIECE:
+                for i in rows:
+                    data = np.frombuffer(coded[i], np.uint8)
+                    symbols = np.append(self.inner[data[:-1]], self.last[data[-1]]).tolist()
+                    out[i] = np.array(merge(symbols, self.merges.ranks, self.merges.merged), "<u4").tobytes()
+                continue
+            data = np.frombuffer(b"".join(coded[i].ljust(size, b"\0") for i in rows), np.uint8).reshape(-1, size)
+            places, ends = np.arange(size), lengths[rows, None] - 1
+            symbols = self.merges.merge_rows(np.where(places < ends, self.inner[data], np.where(places == ends, self.last[data], -1)))
+            left = symbols >= 0
+            ids, stops = symbols[left].astype("<u4").tobytes(), np.cumsum(left.sum(1)) * 4
+            for i, a, b in zip(rows.tolist(), [0, *stops.tolist()], stops.tolist()):
+                out[i] = ids[a:b]
         return out
 
     def decode(self, ids: bytes) -> str:
@@ -172,14 +256,13 @@ def byte_letters() -> list[str]:
     return [chr(b if b in shown else next(others)) for b in range(256)]
 
 
-_MODELS: dict[int, tuple[WordBpe, WordEncoder]] = {}
+_MODELS: dict[int, WordBpe] = {}
 
 
-def _model(text: str) -> tuple[WordBpe, WordEncoder]:
-    """One model for each tokenizer file in a worker, with its caches."""
+def _model(text: str) -> WordBpe:
+    """One model for each tokenizer file in a worker, with its cache."""
     if (key := hash(text)) not in _MODELS:
-        bpe = WordBpe(text)
-        _MODELS[key] = bpe, WordEncoder(bpe.encode_words)
+        _MODELS[key] = WordBpe(text)
     return _MODELS[key]
 
 
@@ -197,9 +280,9 @@ def encode_texts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
     shared = spark.sparkContext.broadcast(tokenizer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe, encoder = _model(shared.value)
+        bpe = _model(shared.value)
         for part in (s for b in batches for s in text_slices(b, "text")):
-            ids = encoder.encode(part.column("text").to_pylist())
+            ids = bpe.encoder.encode(part.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays([
                 part.column("id"), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary()),
                 pa.array([bpe.decode(x) for x in ids], pa.string())], ["id", "n_tokens", "ids", "decoded"])

@@ -5,9 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedrank.llm import bpe, mixing, near_text, url_rules
+from feedrank.llm import bpe, mixing, near_text, quality, token_files, toxicity, url_rules
+from feedrank.llm.labels import held_out, labelled_sample
+from feedrank.session import new_work_dir
 
 WORD_BPE = "word_bpe_49k.json"
+QUALITY_ROWS = 4000    # labelled rows of each class that the quality model is fitted on, at most
+TOXICITY_ROWS = 6000   # the same for the toxicity model
+GOOD_FROM = 0.7
+TOXIC_FROM = 0.3
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -36,3 +42,35 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the training mix takes from each document, against its source's target."""
     return (mixing.mix_sources(_table(spark, folder, "documents"))
             .select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken", "source", "copies"))
+
+
+def token_file_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Place, size and checksum of each document's ids, as read back from the written token files."""
+    path = new_work_dir(spark, "tokens")
+    token_files.write_token_files(_table(spark, folder, "documents"), path, bpe.tokenizer_json(WORD_BPE), end_id=1)
+    return (token_files.read_token_files(spark, path)
+            .select(F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32")))
+
+
+def quality_model(spark: SparkSession, folder: str) -> quality.QualityModel:
+    """The quality model of a data folder, fitted on its labelled documents outside the held-out quarter."""
+    return quality.fit_quality(labelled_sample(_table(spark, folder, "documents"), _table(spark, folder, "labels"), "quality", QUALITY_ROWS))
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
+    """The toxicity model of a data folder, fitted on its labelled documents outside the held-out quarter."""
+    return toxicity.fit_toxicity(labelled_sample(_table(spark, folder, "documents"), _table(spark, folder, "labels"), "toxic", TOXICITY_ROWS))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's chance of good quality."""
+    scored = quality.score_quality(_table(spark, folder, "documents"), quality_model(spark, folder))
+    return scored.select(F.col("id").alias("doc_id"), held_out(F.col("id")).alias("held_out"), "score",
+                         (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's chance to be toxic, with the sentences that make it so."""
+    scored = toxicity.score_toxicity(_table(spark, folder, "documents"), toxicity_model(spark, folder))
+    return scored.select(F.col("id").alias("doc_id"), held_out(F.col("id")).alias("held_out"), "score",
+                         (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"), "sentences")

@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedrank.llm.components import components
+from feedrank.llm.joins import small_side
 from feedrank.llm.words import find_words, hash_spans, mix, shingles, text_slices
 from feedrank.session import cut_lineage, ship_library
 
 GROUP = 384                # texts compared in one block
 GROUP_SHINGLES = 1_000_000  # and their shingles, about
 PACK = 3000                # texts of small groups handled by one task
-BROADCAST_IDS = 2_000_000   # ids sent to every executor at most
 
 
 def collections_needed(similarity: float, miss: float = 1e-4) -> int:
@@ -169,8 +169,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
              .select("grp", F.ceil(F.greatest(F.col("members") / GROUP, F.col("shingles") / GROUP_SHINGLES)).alias("blocks")))
     groups = cut_lineage(groups.join(sizes, "grp"), "groups")
     number, large = groups.agg(F.count("*"), F.sum(F.when(F.col("blocks") > 1, 1).otherwise(0))).first()
-    small_ids = groups.select("id")
-    wanted = cut_lineage(texts.join(F.broadcast(small_ids) if number <= BROADCAST_IDS else small_ids, "id", "left_semi")
+    wanted = cut_lineage(texts.join(small_side(groups.select("id")), "id", "left_semi")
                          .dropDuplicates(["id"]), "texts")
     compare = _comparer(width, percent, 100)
 
