@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedrank.llm import bpe, mixing, near_text, quality, token_files, toxicity, url_rules
+from feedrank.llm import bpe, main_text, mixing, near_text, near_vectors, quality, token_files, top_products, toxicity, url_rules
 from feedrank.llm.labels import held_out, labelled_sample
 from feedrank.session import new_work_dir
 
@@ -74,3 +74,22 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = toxicity.score_toxicity(_table(spark, folder, "documents"), toxicity_model(spark, folder))
     return scored.select(F.col("id").alias("doc_id"), held_out(F.col("id")).alias("held_out"), "score",
                          (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"), "sentences")
+
+
+def best_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten vectors with the highest whole-number inner product for every hundredth vector."""
+    vectors = _table(spark, folder, "embeddings")
+    found = top_products.top_products(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+    return found.withColumnRenamed("id", "vec_id")
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.95 or more, with the one that stays."""
+    return near_vectors.near_duplicate_vectors(_table(spark, folder, "embeddings"), cosine=0.95).withColumnRenamed("id", "vec_id")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page, with its length in characters."""
+    pages = _table(spark, folder, "pages")
+    found = main_text.extract_main_text(pages.select(F.struct("page_id", "url").alias("id"), "html"), id_col="id")
+    return found.select("id.page_id", "id.url", "text", F.length("text").cast("long").alias("n_chars"))
