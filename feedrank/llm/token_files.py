@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import numpy as np
@@ -101,14 +102,30 @@ class WaveletMatrix:
 
 
 _ENCODERS: dict[int, TextEncoder] = {}
+_TOGETHER = 500  # new pieces in one call of the tokenizers library
 
 
 def _encoder(text: str) -> TextEncoder:
-    """The text encoder of a tokenizer file in this worker; the tokenizers library encodes what is new to it."""
+    """The text encoder of a tokenizer file in this worker; the tokenizers library encodes what is new to it.
+
+    New pieces go to the library many at a time, as one text of words.  The last
+    token of each carries the word-end suffix, which tells where its ids end.
+    """
     if (key := hash(text)) not in _ENCODERS:
-        tokenizer = Tokenizer.from_str(text)
-        _ENCODERS[key] = TextEncoder(text, lambda pieces: [
-            np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)])
+        tokenizer, suffix = Tokenizer.from_str(text), json.loads(text)["model"]["end_of_word_suffix"]
+        vocab = tokenizer.get_vocab()
+        last = np.zeros(max(vocab.values()) + 1, bool)
+        last[[i for token, i in vocab.items() if token.endswith(suffix)]] = True
+
+        def encode(pieces: list[str]) -> list[bytes]:
+            if not pieces:
+                return []
+            texts = [" ".join(pieces[i:i + _TOGETHER]) for i in range(0, len(pieces), _TOGETHER)]
+            ids = np.concatenate([np.array(e.ids, "<u4") for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+            data, ends = ids.tobytes(), ((np.flatnonzero(last[ids]) + 1) * 4).tolist()
+            return [data[a:b] for a, b in zip([0, *ends], ends)]
+
+        _ENCODERS[key] = TextEncoder(text, encode)
     return _ENCODERS[key]
 
 
