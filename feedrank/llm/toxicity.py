@@ -85,12 +85,16 @@ def telling(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int) ->
     ratio of its rate in toxic documents to the overall rate must exceed what the
     best of all equally common features would reach if they meant nothing.
     """
-    held, share = toxic + clean, n_toxic / (n_toxic + n_clean)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        part = lambda n, p: np.where(n > 0, n * np.log(n / np.maximum(held, 1) / p), 0.0)
-        ratio = 2 * (part(toxic, share) + part(clean, 1 - share))
-    as_common = np.cumsum(np.bincount(held)[::-1])[::-1]  # features with at least so many documents
-    return (toxic > share * held) & (ratio > 2 * np.log(np.maximum(2, as_common[held])))
+    share = n_toxic / (n_toxic + n_clean)
+    as_common = np.cumsum(np.bincount(toxic + clean)[::-1])[::-1]  # features with at least so many documents
+    tried = np.flatnonzero(toxic > 1)
+    toxic_n, clean_n = toxic[tried], clean[tried]
+    held = toxic_n + clean_n
+    part = lambda n, p: np.where(n > 0, n * np.log(np.maximum(n, 1) / held / p), 0.0)
+    ratio = 2 * (part(toxic_n, share) + part(clean_n, 1 - share))
+    found = np.zeros(len(toxic), bool)
+    found[tried[(toxic_n > share * held) & (ratio > 2 * np.log(np.maximum(2, as_common[held])))]] = True
+    return found
 
 
 def fit_toxicity(sample: pd.DataFrame, rounds: int = 300, penalty: float = 1e-6) -> ToxicityModel:
@@ -105,17 +109,16 @@ def fit_toxicity(sample: pd.DataFrame, rounds: int = 300, penalty: float = 1e-6)
         share = min(max(float(y.mean()) if len(y) else 0.0, 1e-9), 1 - 1e-9)
         return ToxicityModel(np.zeros(BUCKETS, np.float32), float(np.log(share / (1 - share))))
     held = np.zeros((2, BUCKETS), np.int32)
-    chunks = [slice(i, i + 100) for i in range(0, len(sample), 100)]
-    read = lambda c: read_sentences(pa.array(sample["text"][c], pa.string()))
-    for c in chunks:
-        s = read(c)
+    rows = pa.RecordBatch.from_arrays([pa.array(sample["text"], pa.string()), pa.array(y)], ["text", "label"])
+    for part in text_slices(rows, "text"):
+        s = read_sentences(part.column("text"))
         edges = np.append(s.sentences, len(s.features))[s.texts]
-        for label, i, j in zip(y[c], edges[:-1], edges[1:]):
+        for label, i, j in zip(part.column("label").to_pylist(), edges[:-1], edges[1:]):
             held[int(label), np.unique(s.features[i:j])] += 1
     kept = telling(held[1], held[0], int(y.sum()), int((1 - y).sum()))
     parts, texts = [], [0]
-    for c in chunks:
-        s = read(c)
+    for part in text_slices(rows, "text"):
+        s = read_sentences(part.column("text"))
         word, column = np.nonzero(kept[s.features])
         parts.append((np.searchsorted(s.sentences, word, "right") - 1 + texts[-1], s.features[word, column]))
         texts += (s.texts[1:] + texts[-1]).tolist()
