@@ -34,12 +34,11 @@ def components(links: DataFrame) -> DataFrame:
     seen = _summary(state)
     while True:
         both = state.unionByName(state.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = (both.join(_nearest(both), "a").where("b > a")
-                 .select(F.col("b").alias("a"), F.least("a", "least").alias("b")).distinct())
-        small = large.join(_nearest(large), "a")
-        stars = (small.select("a", F.col("least").alias("b"))
-                 .union(small.where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))).distinct())
-        new = cut_lineage(stars, "links")
+        large = cut_lineage(both.join(_nearest(both), "a").where("b > a")
+                            .select(F.col("b").alias("a"), F.least("a", "least").alias("b")).distinct(), "links")
+        ends = F.explode(F.array(F.struct("a", F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b"))))
+        new = cut_lineage(large.join(_nearest(large), "a").select(ends.alias("x")).select("x.*").where("a != b").distinct(), "links")
+        release(large)
         release(state)
         state = new
         now = _summary(state)
