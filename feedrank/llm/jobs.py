@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedrank.llm import bpe, main_text, mixing, near_text, near_vectors, quality, token_files, top_products, toxicity, url_rules
-from feedrank.llm.labels import held_out, labelled_sample
+from feedrank.llm.labels import fit_on, held_out, labelled_sample
 from feedrank.session import new_work_dir
 
 WORD_BPE = "word_bpe_49k.json"
@@ -54,12 +54,12 @@ def token_file_digests(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_model(spark: SparkSession, folder: str) -> quality.QualityModel:
     """The quality model of a data folder, fitted on its labelled documents outside the held-out quarter."""
-    return quality.fit_quality(labelled_sample(_table(spark, folder, "documents"), _table(spark, folder, "labels"), "quality", QUALITY_ROWS))
+    return fit_on(labelled_sample(_table(spark, folder, "documents"), _table(spark, folder, "labels"), "quality", QUALITY_ROWS), quality.fit_quality)
 
 
 def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
     """The toxicity model of a data folder, fitted on its labelled documents outside the held-out quarter."""
-    return toxicity.fit_toxicity(labelled_sample(_table(spark, folder, "documents"), _table(spark, folder, "labels"), "toxic", TOXICITY_ROWS))
+    return fit_on(labelled_sample(_table(spark, folder, "documents"), _table(spark, folder, "labels"), "toxic", TOXICITY_ROWS), toxicity.fit_toxicity)
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
+import pickle
+import zlib
+from collections.abc import Callable, Iterator
+from typing import Any
+
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedrank.session import ship_library
+
 
 def held_out(id_column: Column) -> Column:
     """Rows kept back for testing: a quarter, by the checksum of the id's text."""
@@ -13,8 +21,8 @@ def held_out(id_column: Column) -> Column:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int, id_col: str = "doc_id",
-                    text_col: str = "text") -> pd.DataFrame:
-    """``text, label, weight`` of at most ``most`` labelled rows of each class outside the held-out quarter.
+                    text_col: str = "text") -> DataFrame:
+    """``id, text, label, weight`` of at most ``most`` labelled rows of each class outside the held-out quarter.
 
     Rows are drawn by a hash of the id, so the sample is the same on every run.
     ``weight`` makes up for a class that was cut.  Labels that are null, repeated
@@ -23,8 +31,25 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int, i
     usable = labels.where(F.col(label).isin(0, 1) & F.col(id_col).isNotNull() & ~held_out(F.col(id_col)))
     usable = usable.groupBy(id_col).agg(F.max(label).cast("int").alias("label"))
     drawn = [usable.where(F.col("label") == k).orderBy(F.xxhash64(id_col), id_col).limit(most) for k in (0, 1)]
-    texts = docs.select(id_col, F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    rows = texts.join(F.broadcast(drawn[0].union(drawn[1])), id_col).dropDuplicates([id_col]).toPandas().sort_values(id_col)
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     counts = {r["label"]: r["count"] for r in usable.groupBy("label").count().collect()}
-    cut = {k: counts.get(k, 0) / min(most, max(1, counts.get(k, 0))) for k in (0, 1)}
-    return rows.assign(weight=rows["label"].map(cut).astype(float))[["text", "label", "weight"]].reset_index(drop=True)
+    weight = lambda k: float(counts.get(k, 0) / min(most, max(1, counts.get(k, 0))))
+    chosen = drawn[0].union(drawn[1]).select(F.col(id_col).alias("id"), "label")
+    return (texts.join(F.broadcast(chosen), "id").dropDuplicates(["id"])
+            .withColumn("weight", F.when(F.col("label") == 0, weight(0)).otherwise(weight(1))))
+
+
+def fit_on(sample: DataFrame, fit: Callable[[pd.DataFrame], Any]) -> Any:
+    """Call ``fit`` with a sample of bounded size, in one task, so that neither its texts nor the work reach the driver."""
+    ship_library(sample.sparkSession)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [b.to_pandas() for b in batches]
+        if not parts:
+            return
+        rows = pd.concat(parts, ignore_index=True)
+        model = fit(rows.sort_values("id", ignore_index=True))
+        yield pa.RecordBatch.from_arrays([pa.array([zlib.compress(pickle.dumps(model), 1)], pa.binary())], ["model"])
+
+    found = sample.repartition(1).mapInArrow(run, "model binary").first()
+    return pickle.loads(zlib.decompress(found["model"])) if found else fit(pd.DataFrame(columns=sample.columns))

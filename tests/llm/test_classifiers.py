@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from feedrank.llm.labels import held_out, labelled_sample
+from feedrank.llm.labels import fit_on, held_out, labelled_sample
 from feedrank.llm.quality import fit_quality, score_quality
 from feedrank.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -32,7 +32,7 @@ def corpus(spark):
 def test_held_out_accuracy(corpus, label, fit, score):
     docs, labels = corpus
     sample = labelled_sample(docs, labels, label, 600)
-    scored = score(docs, fit(sample))
+    scored = score(docs, fit_on(sample, fit))
     assert scored.count() == docs.count() and scored.where("score is null or score < 0 or score > 1").count() == 0
     tested = scored.withColumnRenamed("id", "doc_id").where(held_out(scored["id"])).join(labels, "doc_id").toPandas()
     assert ((tested["score"] >= 0.5) == (tested[label] == 1)).mean() > 0.97
@@ -40,7 +40,7 @@ def test_held_out_accuracy(corpus, label, fit, score):
 
 def test_toxic_sentences_are_located(corpus):
     docs, labels = corpus
-    found = score_toxicity(docs, fit_toxicity(labelled_sample(docs, labels, "toxic", 600))).where("score > 0.5").collect()
+    found = score_toxicity(docs, fit_on(labelled_sample(docs, labels, "toxic", 600), fit_toxicity)).where("score > 0.5").collect()
     assert found and all(any("zorgblat" in s for s in r["sentences"]) for r in found)
 
 
@@ -48,4 +48,4 @@ def test_toxic_sentences_are_located(corpus):
 def test_without_labels(corpus, fit, score):
     docs, labels = corpus
     sample = labelled_sample(docs, labels.where("false"), "toxic", 10)
-    assert len(sample) == 0 and score(docs, fit(sample)).count() == docs.count()
+    assert sample.count() == 0 and score(docs, fit_on(sample, fit)).count() == docs.count()
