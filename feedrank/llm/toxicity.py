@@ -38,20 +38,20 @@ def read_sentences(texts: pa.Array) -> Sentences:
     data, starts, ends = words.data, words.starts, words.ends
     last = np.zeros(len(starts), bool)
     if len(starts):
-        breaks = np.concatenate([[0], np.cumsum(data == 10)])
-        last[:-1] = _END[data[ends[:-1] - 1]] | (breaks[starts[1:]] > breaks[ends[:-1]])
+        lines = np.flatnonzero(data == 10)
+        last[:-1] = _END[data[ends[:-1] - 1]] | (np.searchsorted(lines, starts[1:]) > np.searchsorted(lines, ends[:-1]))
     begins = np.concatenate([[True], last[:-1]]) if len(starts) else last
     begins[words.firsts[:-1][words.firsts[:-1] < len(starts)]] = True
     bare_starts, bare_ends = starts.copy(), ends.copy()
     for _ in range(4):
         bare_ends -= _MARK[data[bare_ends - 1]] & (bare_ends - bare_starts > 1)
         bare_starts += _MARK[data[bare_starts]] & (bare_ends - bare_starts > 1)
-    columns = [hash_spans(data, bare_starts, np.minimum(bare_ends, bare_starts + n)) if n else hash_spans(data, bare_starts, bare_ends)
-               for n in (0, *STEMS)]
-    salts = np.arange(1, len(columns) + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    features = (np.stack(columns, 1) + salts) % np.uint64(BUCKETS)
+    features = np.empty((len(starts), 1 + len(STEMS)), np.int32)
+    for k, n in enumerate((None, *STEMS)):
+        hashes = hash_spans(data, bare_starts, np.minimum(bare_ends, bare_starts + n) if n else bare_ends)
+        features[:, k] = (hashes + np.uint64((k + 1) * 0x9E3779B97F4A7C15 % 2**64)) % np.uint64(BUCKETS)
     sentences = np.flatnonzero(begins)
-    return Sentences(features.astype(np.int32), sentences, np.searchsorted(sentences, words.firsts),
+    return Sentences(features, sentences, np.searchsorted(sentences, words.firsts),
                      np.stack([starts[sentences], ends[np.append(sentences[1:], len(starts)) - 1]], 1) if len(starts) else np.empty((0, 2), int))
 
 
@@ -101,8 +101,9 @@ def fit_toxicity(sample: pd.DataFrame, rounds: int = 300, penalty: float = 1e-6)
     """Fit a :class:`ToxicityModel` to ``text, label, weight`` by proximal gradient steps with an L1 penalty.
 
     Only documents have labels: a toxic one needs one toxic sentence, a clean one
-    none.  Features enter if they are :func:`telling`.  Without labels of both
-    classes every sentence has the share of toxic labels as its chance.
+    none.  Features enter if they are :func:`telling`; sentences without any have
+    the same chance, so they are only counted.  Without labels of both classes
+    every sentence has the share of toxic labels as its chance.
     """
     y, weight = sample["label"].to_numpy(float), sample["weight"].to_numpy(float)
     if not len(sample) or y.min() == y.max():
@@ -116,30 +117,39 @@ def fit_toxicity(sample: pd.DataFrame, rounds: int = 300, penalty: float = 1e-6)
         for label, i, j in zip(part.column("label").to_pylist(), edges[:-1], edges[1:]):
             held[int(label), np.unique(s.features[i:j])] += 1
     kept = telling(held[1], held[0], int(y.sum()), int((1 - y).sum()))
-    parts, texts = [], [0]
+    names = np.flatnonzero(kept)
+    places = np.cumsum(kept, dtype=np.int32) - 1
+    parts, plain, n = [], np.zeros(len(sample)), 0
     for part in text_slices(rows, "text"):
         s = read_sentences(part.column("text"))
         word, column = np.nonzero(kept[s.features])
-        parts.append((np.searchsorted(s.sentences, word, "right") - 1 + texts[-1], s.features[word, column]))
-        texts += (s.texts[1:] + texts[-1]).tolist()
-    rows, columns = (np.concatenate([p[k] for p in parts]) for k in (0, 1))
-    names, columns = np.unique(columns, return_inverse=True)
-    texts, n = np.array(texts), texts[-1]
-    of_sentence = np.repeat(np.arange(len(sample)), np.diff(texts))
+        marked, of_sentence = np.unique(np.searchsorted(s.sentences, word, "right") - 1, return_inverse=True)
+        owner = n + np.searchsorted(s.texts, marked, "right") - 1
+        parts.append((owner, of_sentence.astype(np.int32), places[s.features[word, column]]))
+        plain[n : n + part.num_rows] = np.diff(s.texts)
+        n += part.num_rows
+        plain -= np.bincount(owner, minlength=len(sample))
     w, bias, scale, bias_scale = np.full(len(names), 3.0), -6.0, np.full(len(names), 1e-8), 1e-8
     weight = weight / weight.sum()
     for _ in range(rounds):
-        logits = np.clip(bias + np.bincount(rows, w[columns], n), -50, 50)
-        clean = np.exp(-sums(np.logaddexp(0, logits), texts, len(sample)))
+        chances, doubt = [], plain * np.logaddexp(0, bias)
+        for owner, of_sentence, features in parts:
+            logits = np.clip(bias + np.bincount(of_sentence, w[features], len(owner)), -50, 50)
+            doubt += np.bincount(owner, np.logaddexp(0, logits), len(sample))
+            chances.append(1 / (1 + np.exp(-logits)))
+        clean = np.exp(-doubt)
         pull = weight * np.where(y == 1, -clean / np.maximum(1 - clean, 1e-9), 1.0)
-        slope = pull[of_sentence] / (1 + np.exp(-logits))
-        gradient = np.bincount(columns, slope[rows], len(names))
+        gradient, bias_gradient = np.zeros(len(names)), pull @ plain / (1 + np.exp(-bias))
+        for (owner, of_sentence, features), chance in zip(parts, chances):
+            slope = pull[owner] * chance
+            gradient += np.bincount(features, slope[of_sentence], len(names))
+            bias_gradient += slope.sum()
         scale += gradient**2
         step = 0.5 / np.sqrt(scale)
         w -= step * gradient
         w = np.sign(w) * np.maximum(np.abs(w) - step * penalty, 0)
-        bias_scale += slope.sum() ** 2
-        bias -= 0.5 * slope.sum() / np.sqrt(bias_scale)
+        bias_scale += bias_gradient**2
+        bias -= 0.5 * bias_gradient / np.sqrt(bias_scale)
     weights = np.zeros(BUCKETS, np.float32)
     weights[names] = w
     return ToxicityModel(weights, float(bias))
