@@ -17,14 +17,12 @@ from feedrank.session import cut_lineage
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the compression classifier rejects."""
-    scored = quality.score_quality(docs.select(F.struct("*").alias("doc"), "text"), jobs.quality_model(spark, sf_dir), id_col="doc")
-    return scored.where(F.col("score") >= jobs.GOOD_FROM).select("id.*")
+    return docs.where(quality.quality_of(spark, F.col("text"), jobs.quality_model(spark, sf_dir)) >= jobs.GOOD_FROM)
 
 
 def civil_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents with a sentence that the toxicity model finds offensive."""
-    scored = toxicity.score_toxicity(docs.select(F.struct("*").alias("doc"), "text"), jobs.toxicity_model(spark, sf_dir), id_col="doc")
-    return scored.where(F.col("score") < jobs.TOXIC_FROM).select("id.*")
+    return docs.where(toxicity.toxicity_of(spark, F.col("text"), jobs.toxicity_model(spark, sf_dir))["score"] < jobs.TOXIC_FROM)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedrank.llm.words import text_slices
 from feedrank.session import ship_library
 
 LEVEL = 3
@@ -111,25 +109,27 @@ def fit_quality(sample: pd.DataFrame) -> QualityModel:
 _COMPRESSORS: dict[int, Compressors] = {}
 
 
-def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id, score``: the chance that each whole text is of good quality.
-
-    Null and empty texts score as a text that no dictionary changes.  Repeated
-    rows and null ids give a row each; other columns are ignored.  The model has a
-    fixed size and there is no shuffle.
-    """
-    spark = docs.sparkSession
+def quality_of(spark: SparkSession, text: Column, model: QualityModel) -> Column:
+    """The chance that each whole text is of good quality; only the text goes to Python."""
     ship_library(spark)
     shared = spark.sparkContext.broadcast(model)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(texts: pa.Array) -> pa.Array:
         m = shared.value
         if (key := hash((m.good, m.bad))) not in _COMPRESSORS:
             _COMPRESSORS.clear()
             _COMPRESSORS[key] = Compressors(m.good, m.bad)
-        for part in (s for b in batches for s in text_slices(b, "text")):
-            features = np.array([_COMPRESSORS[key].features(t or "") for t in part.column("text").to_pylist()])
-            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(m.score(features), pa.float64())], ["id", "score"])
+        features = [_COMPRESSORS[key].features(t.as_py() or "") for t in texts]
+        return pa.array(m.score(np.array(features).reshape(-1, 3)), pa.float64())
+
+    return F.arrow_udf(run, "double")(text.cast("string"))
 
-    return (docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-            .mapInArrow(run, f"id {dict(docs.dtypes)[id_col]}, score double"))
+
+def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``id, score``: the chance that each whole text is of good quality.
+
+    Null and empty texts score as a text that no dictionary changes.  Repeated
+    rows and null ids give a row each; other columns are ignored.  The model has a
+    fixed size and there is no shuffle.
+    """
+    return docs.select(F.col(id_col).alias("id"), quality_of(docs.sparkSession, F.col(text_col), model).alias("score"))

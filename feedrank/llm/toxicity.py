@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedrank.llm.words import find_words, hash_spans, text_slices
+from feedrank.llm.words import buffer_of, find_words, hash_spans, text_slices
 from feedrank.session import ship_library
 
 BUCKETS = 1 << 22
@@ -155,6 +154,28 @@ def fit_toxicity(sample: pd.DataFrame, rounds: int = 300, penalty: float = 1e-6)
     return ToxicityModel(weights, float(bias))
 
 
+def toxicity_of(spark: SparkSession, text: Column, model: ToxicityModel, located: float = 0.3) -> Column:
+    """``score, sentences`` of each whole text as a struct; only the text goes to Python."""
+    ship_library(spark)
+    shared = spark.sparkContext.broadcast(model)
+
+    def judge(texts: pa.Array) -> pa.Array:
+        s = read_sentences(texts)
+        scores, chances = shared.value.score(s)
+        data = buffer_of(texts)[0]
+        found: list[list[str]] = [[] for _ in scores]
+        for i in np.flatnonzero(chances >= located).tolist():
+            a, b = s.spans[i]
+            found[int(np.searchsorted(s.texts, i, "right")) - 1].append(data[a:b].tobytes().decode())
+        return pa.StructArray.from_arrays([pa.array(scores, pa.float64()), pa.array(found, pa.list_(pa.string()))], ["score", "sentences"])
+
+    def run(texts: pa.Array) -> pa.Array:
+        rows = pa.RecordBatch.from_arrays([texts], ["text"])
+        return pa.concat_arrays([judge(part.column("text")) for part in text_slices(rows, "text")] or [judge(texts)])
+
+    return F.arrow_udf(run, "score double, sentences array<string>")(text.cast("string"))
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text",
                    located: float = 0.3) -> DataFrame:
     """``id, score, sentences``: each whole text's chance to be toxic, and its sentences with a chance of ``located`` or more.
@@ -163,22 +184,5 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
     ids give a row each; other columns are ignored.  The model has a fixed size
     and there is no shuffle.
     """
-    spark = docs.sparkSession
-    ship_library(spark)
-    shared = spark.sparkContext.broadcast(model)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (s for b in batches for s in text_slices(b, "text")):
-            texts = part.column("text")
-            s = read_sentences(texts)
-            scores, chances = shared.value.score(s)
-            data = find_words(texts).data
-            found: list[list[str]] = [[] for _ in scores]
-            for i in np.flatnonzero(chances >= located).tolist():
-                a, b = s.spans[i]
-                found[int(np.searchsorted(s.texts, i, "right")) - 1].append(data[a:b].tobytes().decode())
-            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(scores, pa.float64()), pa.array(found, pa.list_(pa.string()))],
-                                             ["id", "score", "sentences"])
-
-    return (docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-            .mapInArrow(run, f"id {dict(docs.dtypes)[id_col]}, score double, sentences array<string>"))
+    judged = docs.select(F.col(id_col).alias("id"), toxicity_of(docs.sparkSession, F.col(text_col), model, located).alias("found"))
+    return judged.select("id", "found.score", "found.sentences")
