@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from feedrank.operators import als as als_ops
 from feedrank.operators import approx
-from feedrank.operators import dictionary, metrics, support, topk
+from feedrank.operators import canonical, dictionary, metrics, refresh, support, topk
 from feedrank.operators import popularity as pop
 from feedrank.operators import sampling
 from feedrank.plans import encode as encode_plans
@@ -111,6 +111,11 @@ def play_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return support.play_counts(_train_plays(spark, data_dir))
 
 
+def mbid_play_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Play counts of the training log per listener and canonical recording."""
+    return canonical.canonical_counts(play_counts(spark, data_dir), tables.read_tracks(spark, data_dir))
+
+
 def filtered_play_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Play counts after the one-pass support filter: the table the splits are drawn from."""
     return prepare.filtered_counts(_train_plays(spark, data_dir))
@@ -370,6 +375,17 @@ def saved_model_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.evaluate_factors(users, items, metrics.truth_pairs(_test_plays(spark, data_dir)), K)
 
 
+def refresh_user_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vectors of all listeners of both logs for the stored model's items, so that new
+    listeners and plays count without a refit; stored as a user table of the model."""
+    users, items = _stored_model(spark, data_dir)
+    counts = support.play_counts(_train_plays(spark, data_dir).unionByName(_test_plays(spark, data_dir)))
+    path = new_work_dir(spark, "refreshed") + "/user_factors"
+    refresh.refresh_user_factors(counts, items, users).withColumn("bias", F.lit(0.0)).write.parquet(path)
+    log.info("refreshed listener vectors stored at %s", path)
+    return spark.read.parquet(path).drop("bias")
+
+
 # --- ALS and WARP -----------------------------------------------------------
 
 def als_fit(spark: SparkSession, data_dir: str) -> DataFrame:
