@@ -19,6 +19,10 @@ SAMPLE = 20_000      # vectors that the cells are fitted on, at most
 CELL = 1000          # vectors in a cell, about
 MOST_CELLS = 2000
 BLOCK = 2048         # vectors on either side of one product
+SENT = 1 << 25       # bytes of vectors that one batch sends to their cells, about
+
+
+PLACED = pa.schema([("cell", pa.int64()), ("own", pa.int64()), ("id", pa.int64()), ("copies", pa.int64()), ("vector", pa.binary()), ("visited", pa.binary())])
 
 
 def unit(x: np.ndarray) -> np.ndarray:
@@ -40,38 +44,47 @@ def spherical_kmeans(x: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
 
 
 def visits(x: np.ndarray, centres: np.ndarray, margin: float) -> tuple[np.ndarray, np.ndarray]:
-    """The nearest cell of each unit vector, and a mask of the cells whose border with it is within ``margin``."""
+    """The nearest cell of each unit vector, and a mask of the cells whose border with it is within ``margin``.
+
+    Distances between centres are rounded by less than 1e-7, which is added so that no cell is left out.
+    """
     near = x @ centres.T
     home = near.argmax(1)
     apart = np.sqrt(np.maximum(0, 2 - 2 * centres @ centres.T))[home]
-    return home, near[np.arange(len(x)), home][:, None] - near <= margin * apart + 1e-12
+    return home, near[np.arange(len(x)), home][:, None] - near <= margin * apart + 1e-7
 
 
-def border_margin(cosine: float, length: int) -> float:
+def border_margin(cosine: float) -> float:
     """How far beyond its border a cell also takes vectors.
 
     Two unit vectors with this cosine lie at most a chord apart.  If they are in
     different cells and neither is within half a chord of their border, they are
-    further apart than that; so half a chord finds every pair.  Differences have
-    no preferred direction in many dimensions, where a part ``4 / sqrt(length)`` of it
-    misses less than one pair in ten thousand.
+    further apart than that; so half a chord finds every pair.
     """
-    return np.sqrt(2 - 2 * cosine) / 2 * min(1.0, 4 / np.sqrt(length))
+    return np.sqrt(max(0.0, 2 - 2 * cosine)) / 2
 
 
 def _assign(centres: np.ndarray, margin: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row for each cell that a vector is in or visits; the row in its own cell lists them all as bits."""
+        def sent(rows: pd.DataFrame) -> pa.RecordBatch:
+            return pa.RecordBatch.from_pandas(rows[["cell", "own", "id", "copies", "vector", "visited"]], PLACED, preserve_index=False)
+
         for rows in (b.to_pandas() for b in batches):
             lengths = rows["vector"].str.len() // 8
             fits = lengths == centres.shape[1]
-            out = [rows[~fits].assign(cell=-lengths[~fits] - 1, home=True)]
+            if not fits.all():
+                alone = -lengths[~fits] - 1
+                yield sent(rows[~fits].assign(cell=alone, own=alone, visited=bytes((len(centres) + 7) // 8)))
             if fits.any():
                 mine = rows[fits].reset_index(drop=True)
-                home, near = visits(unit(matrix(mine["vector"])), centres, margin)
+                own, near = visits(unit(matrix(mine["vector"])), centres, margin)
+                bits = np.array([b.tobytes() for b in np.packbits(near, axis=1)], object)
                 row, cell = np.nonzero(near)
-                out.append(mine.iloc[row].assign(cell=cell, home=home[row] == cell))
-            yield pa.RecordBatch.from_pandas(pd.concat(out)[["cell", "home", "id", "copies", "vector"]].astype({"cell": "int64", "home": bool}),
-                                             preserve_index=False)
+                step = max(1, SENT // (8 * centres.shape[1]))
+                for i in range(0, len(row), step):
+                    r, c = row[i:i + step], cell[i:i + step]
+                    yield sent(mine.iloc[r].assign(cell=c, own=own[r], visited=np.where(own[r] == c, bits[r], None)))
     return run
 
 
@@ -86,7 +99,7 @@ def roots(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.n
         left, right = a, b
 
 
-def _compare(centres: np.ndarray, margin: float, cosine: float):
+def _compare(cosine: float):
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         """Of one task: the copies linked with each vector, and a smaller id that it is linked with."""
         left, right = rows[rows["side"] == 0], rows[rows["side"] == 1]
@@ -96,14 +109,12 @@ def _compare(centres: np.ndarray, margin: float, cosine: float):
         linked = x @ y.T >= cosine
         a, b = left["id"].to_numpy(), right["id"].to_numpy()
         linked &= a[:, None] != b[None, :]
-        guest = ~right["home"].to_numpy()
-        row, column = np.nonzero(linked & guest[None, :])
-        if len(row):  # a pair that meets in both cells counts in the one with the smaller number
-            cell = rows["cell"].iloc[0]
-            other, _ = visits(y[column], centres, margin)
-            _, near = visits(x[row], centres, margin)
-            twice = near[np.arange(len(row)), other] & (other < cell)
-            linked[row[twice], column[twice]] = False
+        cell, own = rows["cell"].iloc[0], right["own"].to_numpy()
+        guest = own != cell
+        earlier = np.flatnonzero(guest & (own < cell))
+        if len(earlier):  # a pair that meets in both cells counts in the one with the smaller number
+            visited = np.unpackbits(np.frombuffer(b"".join(left["visited"]), np.uint8).reshape(len(left), -1), axis=1).astype(bool)
+            linked[:, earlier] &= ~visited[:, own[earlier]]
         rows_in, columns_in = np.flatnonzero(linked.any(1)), np.flatnonzero(linked.any(0))
         linked = linked[np.ix_(rows_in, columns_in)]
         a, b, guest = a[rows_in], b[columns_in], guest[columns_in]
@@ -125,7 +136,8 @@ def near_duplicate_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col:
     Equal vectors are one, with a number of copies.  Spherical k-means, fitted on a
     sample of bounded size, gives cells of about a thousand vectors.  Every vector
     belongs to its nearest cell and visits those with a near border
-    (:func:`border_margin`), so that pairs across borders meet.  A cell is compared in
+    (:func:`border_margin`), so that all pairs across borders meet.  The less the
+    vectors cluster, the more cells each visits, up to all.  A cell is compared in
     blocks of bounded size, by matrix products in double precision; a crowded cell
     only has more blocks.  A block reports counts and one smaller id a vector, never pairs.
 
@@ -142,17 +154,17 @@ def near_duplicate_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col:
     sample = classes.where(F.length("vector") == 8 * length).orderBy(F.xxhash64("id")).limit(SAMPLE).select("vector").toPandas()["vector"]
     cells = int(min(MOST_CELLS, max(1, number // CELL), max(1, len(sample) // 8)))
     centres = spherical_kmeans(unit(matrix(sample)), cells) if len(sample) else np.ones((1, 1))
-    margin = border_margin(cosine, length)
+    margin = border_margin(cosine)
     placed = cut_lineage(classes.select("id", "copies", "vector").mapInArrow(
-        _assign(centres, margin), "cell long, home boolean, id long, copies long, vector binary"), "cells")
-    blocks = placed.groupBy("cell").agg(F.ceil(F.sum(F.col("home").cast("int")) / BLOCK).alias("l"), F.ceil(F.count("*") / BLOCK).alias("r"))
+        _assign(centres, margin), "cell long, own long, id long, copies long, vector binary, visited binary"), "cells")
+    blocks = placed.groupBy("cell").agg(F.ceil(F.sum((F.col("cell") == F.col("own")).cast("int")) / BLOCK).alias("l"), F.ceil(F.count("*") / BLOCK).alias("r"))
     placed = placed.join(small_side(blocks), "cell")
     numbers = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(n, F.lit(1)) - 1))
     own = lambda n, salt: F.pmod(F.xxhash64("id", F.lit(salt)), F.greatest(n, F.lit(1)))
-    columns = ["cell", "home", "id", "copies", "vector"]
-    tasks = (placed.where("home").select(*columns, F.lit(0).alias("side"), own(F.col("l"), 1).alias("i"), numbers(F.col("r")).alias("j"))
-             .union(placed.select(*columns, F.lit(1).alias("side"), numbers(F.col("l")).alias("i"), own(F.col("r"), 2).alias("j"))))
-    found = cut_lineage(tasks.groupBy("cell", "i", "j").applyInPandas(_compare(centres, margin, cosine), "id long, links long, least long"), "near-vectors")
+    columns = ["cell", "own", "id", "copies", "vector"]
+    tasks = (placed.where("cell = own").select(*columns, "visited", F.lit(0).alias("side"), own(F.col("l"), 1).alias("i"), numbers(F.col("r")).alias("j"))
+             .union(placed.select(*columns, F.lit(None).cast("binary").alias("visited"), F.lit(1).alias("side"), numbers(F.col("l")).alias("i"), own(F.col("r"), 2).alias("j"))))
+    found = cut_lineage(tasks.groupBy("cell", "i", "j").applyInPandas(_compare(cosine), "id long, links long, least long"), "near-vectors")
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     groups = components(found.select("id", "least"))
     members = classes.select(F.col("id").alias("class_id"), "copies", F.col("vector").alias("bytes"))

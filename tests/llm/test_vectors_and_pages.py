@@ -62,6 +62,17 @@ def test_near_duplicate_vectors_equal_brute_force(spark, planted, monkeypatch, c
         assert (got[i]["n_links"], got[i]["component_id"], got[i]["kept"]) == (0, i, True)
 
 
+def test_near_duplicate_vectors_across_borders(spark, monkeypatch):
+    """Long vectors that differ in two directions only, so that all cell borders lie across their differences."""
+    monkeypatch.setattr(near_vectors, "CELL", 40)
+    x = np.zeros((600, 64))
+    angle = np.random.default_rng(3).uniform(0, 2 * np.pi, 600)
+    x[:, 0], x[:, 1] = np.cos(angle), np.sin(angle)
+    found = near_vectors.near_duplicate_vectors(vectors(spark, [(i, v.tolist()) for i, v in enumerate(x)]))
+    got = {r["id"]: r["n_links"] for r in found.collect()}
+    assert [got[i] for i in range(600)] == ((x @ x.T >= 0.95).sum(1) - 1).tolist()
+
+
 def test_no_vectors(spark):
     none = vectors(spark, [])
     assert top_products.top_products(none, none).collect() == [] and near_vectors.near_duplicate_vectors(none).collect() == []
