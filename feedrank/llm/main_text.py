@@ -20,9 +20,16 @@ _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _MAIN = re.compile(r'data-main="(yes|no)"')
 _WORD = re.compile(r"[a-z]+")
+_EMPTY = re.compile(r"""(?:^|[\s"'])[^\s"'=]*/\Z""")  # attributes of a self-closed tag; a slash after an unquoted value belongs to the value
 _SPACE = re.compile(r"\s+")
 #: elements whose content is no text of the page
-HIDDEN = {"script", "style", "title", "template", "noscript", "iframe", "svg", "textarea", "select", "object", "noframes"}
+HIDDEN = {"script", "style", "title", "template", "noscript", "iframe", "textarea", "select", "object", "noframes"}
+#: elements of a drawing that may hold elements of a page
+FOREIGN = {"foreignobject", "desc", "title"}
+#: elements that end a drawing if they stand elsewhere in it
+BREAKS = {"b", "big", "blockquote", "body", "br", "center", "code", "dd", "div", "dl", "dt", "em", "embed", "h1", "h2", "h3", "h4", "h5", "h6", "head", "hr", "i",
+          "img", "li", "listing", "menu", "meta", "nobr", "ol", "p", "pre", "ruby", "s", "small", "span", "strong", "strike", "sub", "sup", "table", "tt", "u",
+          "ul", "var"}
 #: elements without content
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 #: elements that do not interrupt a line of text
@@ -45,6 +52,24 @@ class Page:
     marks: list[bool] = field(default_factory=lambda: [False])
 
 
+def drawing_end(source: str, start: re.Match) -> int:
+    """Where the drawing with this ``svg`` start tag ends: at once if self-closed, after its end tag, or before what cannot stand in it."""
+    if _EMPTY.search(start[3]):
+        return start.end()
+    depth, foreign = 1, 0
+    for tag in _TAG.finditer(source, start.end()):
+        name = (tag[2] or "").lower()
+        if name == "svg" or name in FOREIGN:
+            step = -1 if tag[1] else 0 if _EMPTY.search(tag[3]) else 1
+            if name != "svg":
+                foreign = max(0, foreign + step)
+            elif not (depth := depth + step):
+                return tag.end()
+        elif name in BREAKS and not foreign:
+            return tag.start()
+    return len(source)
+
+
 def read_page(source: str) -> Page:
     """Parse a page leniently: missing end tags are supplied and stray ones ignored."""
     page, open_tags = Page(), [("page", 0)]
@@ -77,6 +102,9 @@ def read_page(source: str) -> Page:
         at, name = tag.end(), (tag[2] or "").lower()
         if not name:
             continue
+        if name == "svg" and not tag[1]:
+            at = drawing_end(source, tag)
+            continue
         if name in HIDDEN and not tag[1]:
             close = re.compile(f"</{re.escape(name)}[^>]*>", re.I).search(source, at)
             at = close.end() if close else n

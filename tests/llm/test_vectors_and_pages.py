@@ -106,6 +106,14 @@ def test_main_text(spark):
                                                    (1, "A & B\n\nOne bold word here.\n\nTwo."), (None, "Only text")]
 
 
+@pytest.mark.parametrize("drawing", [
+    '<svg class="icon"/>', "<svg />", "<svg hidden/>", "<svg class=icon/>", "<svg><path d='M0 0'>", "<svg><text>Hidden</text></svg>",
+    "<svg><svg><text>Hidden</text></svg><text>Hidden</text></svg>", "<svg><foreignObject><p>Hidden</p></foreignObject><g/></svg>"])
+def test_text_after_a_drawing(drawing):
+    page = f"<body>{drawing}<article><h1>Title</h1><p>First.</p>{drawing}<p>Second.</p></article></body>"
+    assert main_text.main_text(page, main_text.fit_pages()) == "Title\n\nFirst.\n\nSecond."
+
+
 def test_message_passing_equals_enumeration():
     """Marginals of a small tree against the sum over all its states."""
     page, model = main_text.read_page("<article><p>One</p><div class=ad>Two</div></article>"), main_text.fit_pages()
