@@ -15,6 +15,11 @@ from feedrank.llm.joins import small_side
 from feedrank.session import cut_lineage
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a number for each row, ``row``, written once so that every later read finds the same numbers."""
+    return cut_lineage(docs.withColumn("row", F.monotonically_increasing_id()), "numbered")
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the compression classifier rejects."""
     return docs.where(quality.quality_of(spark, F.col("text"), jobs.quality_model(spark, sf_dir)) >= jobs.GOOD_FROM)
@@ -32,9 +37,14 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that each source has its share of the words."""
-    copies = mixing.mix_sources(docs).where("copies > 0").groupBy(F.col("id").alias("doc_id")).agg(F.max("copies").alias("copies"))
-    return docs.join(small_side(cut_lineage(copies, "copies")), "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(*docs.columns)
+    """Repeat or leave out documents so that each source has its share of the words.
+
+    Copies belong to rows, so documents without an id or with a repeated one count like all others.
+    """
+    rows = numbered(docs)
+    mixed = mixing.mix_sources(rows.withColumn("key", F.struct("doc_id", "row")), id_col="key")
+    copies = cut_lineage(mixed.where("copies > 0").select("id.row", "copies"), "copies")
+    return rows.join(small_side(copies), "row").withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(*docs.columns)
 
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
