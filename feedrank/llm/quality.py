@@ -16,7 +16,7 @@ from feedrank.session import ship_library
 LEVEL = 3
 DICTIONARY_BYTES = 1 << 17
 CHUNK = 2000
-DICTIONARY_CHUNKS = 6000
+DICTIONARY_CHUNKS = 6000   # chunks that a dictionary is trained on, at most
 
 
 def chunks(text: str) -> list[bytes]:
@@ -25,11 +25,29 @@ def chunks(text: str) -> list[bytes]:
     return [data[i:i + CHUNK] for i in range(0, len(data), CHUNK)]
 
 
-def dictionary(texts: list[str]) -> bytes:
-    """A zstandard dictionary of example texts; the texts themselves where they are too few to train one."""
-    parts = [c for t in texts for c in chunks(t)][:DICTIONARY_CHUNKS]
+def evenly(items: list, most: int) -> list:
+    """At most ``most`` of the items, at even distances."""
+    return items if len(items) <= most else [items[i * len(items) // most] for i in range(most)]
+
+
+def dictionary(texts: list[str], most: int = DICTIONARY_CHUNKS) -> bytes:
+    """A zstandard dictionary of example texts; the texts themselves where they are too few to train one.
+
+    It is trained on at most ``most`` chunks.  If there are more, all texts give the
+    same number, at even distances, and shorter ones all they have.  By default the
+    trainer would learn from the first three quarters only; here it learns from all.
+    """
+    parts = [chunks(t) for t in texts]
+    sizes = np.array([len(p) for p in parts], int)
+    if sizes.sum() > most:
+        low, high = 1, int(sizes.max())
+        while low < high:
+            share = (low + high + 1) // 2
+            low, high = (share, high) if np.minimum(sizes, share).sum() <= most else (low, share - 1)
+        parts = [evenly(p, low) for p in parts]
+    parts = evenly([c for p in parts for c in p], most)
     try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, parts, level=LEVEL).as_bytes()
+        return zstandard.train_dictionary(DICTIONARY_BYTES, parts, split_point=1.0, level=LEVEL).as_bytes()
     except zstandard.ZstdError:
         return b"".join(parts)[-DICTIONARY_BYTES:]
 
@@ -78,11 +96,12 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip((_design(features) - self.centre) / self.spread @ self.weights, -50, 50)))
 
 
-def fit_quality(sample: pd.DataFrame) -> QualityModel:
+def fit_quality(sample: pd.DataFrame, most: int = DICTIONARY_CHUNKS) -> QualityModel:
     """Fit a :class:`QualityModel` to ``text, label, weight``.
 
     Every other row goes into the dictionaries and the rest calibrates them,
-    as texts that a dictionary holds compress better than new ones.  Without
+    as texts that a dictionary holds compress better than new ones.  Each dictionary is
+    trained on at most ``most`` chunks of 2,000 bytes, drawn evenly from its texts.  Without
     labels of both classes every text scores the share of good ones (0.5 if there
     are none).
     """
@@ -92,7 +111,7 @@ def fit_quality(sample: pd.DataFrame) -> QualityModel:
     if len({*y[built]}) < 2 or len({*y[~built]}) < 2:
         share = min(max(float(y.mean()) if len(y) else 0.5, 1e-9), 1 - 1e-9)
         return QualityModel(b"good", b"bad", centre, spread, np.append(np.log(share / (1 - share)), np.zeros(5)))
-    good, bad = (dictionary(sample["text"][built & (y == k)].tolist()) for k in (1, 0))
+    good, bad = (dictionary(sample["text"][built & (y == k)].tolist(), most) for k in (1, 0))
     sizes = Compressors(good, bad)
     rest = sample[~built]
     x = _design(np.array([sizes.features(t) for t in rest["text"]]))

@@ -2,8 +2,10 @@
 
 import random
 
+import numpy as np
 import pytest
 
+from feedrank.llm import quality
 from feedrank.llm.labels import fit_on, held_out, labelled_sample
 from feedrank.llm.quality import fit_quality, score_quality
 from feedrank.llm.toxicity import fit_toxicity, score_toxicity
@@ -49,3 +51,10 @@ def test_without_labels(corpus, fit, score):
     docs, labels = corpus
     sample = labelled_sample(docs, labels.where("false"), "toxic", 10)
     assert sample.count() == 0 and score(docs, fit_on(sample, fit)).count() == docs.count()
+
+
+def test_dictionary_learns_from_all_texts():
+    """One very long text of random letters comes before many short ones; all are made up for the test."""
+    letters = np.random.default_rng(1).integers(97, 123, 13_000_000, np.uint8).tobytes().decode()
+    texts = [letters] + [f"{i} the quiet harbour wakes before the bell {i * 7919}" for i in range(1500)]
+    assert b"quiet harbour wakes" in quality.dictionary(texts)
