@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedrank.llm import bpe, main_text, mixing, near_text, near_vectors, quality, token_files, top_products, toxicity, url_rules
+from feedrank.llm import bpe, filter_audit, main_text, mixing, near_text, near_vectors, packing, quality, source_terms
+from feedrank.llm import token_files, top_products, toxicity, url_rules
+from feedrank.llm.joins import small_side
 from feedrank.llm.labels import fit_on, held_out, labelled_sample
 from feedrank.session import new_work_dir
 
@@ -93,3 +95,23 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     pages = _table(spark, folder, "pages")
     found = main_text.extract_main_text(pages.select(F.struct("page_id", "url").alias("id"), "html"), id_col="id")
     return found.select("id.page_id", "id.url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 2,048 tokens."""
+    packed = packing.pack_texts(_table(spark, folder, "documents"), bpe.tokenizer_json(WORD_BPE), end_id=1, width=2048)
+    return packed.select(F.col("id").alias("doc_id"), "start", (F.length("ids") / 4).cast("long").alias("length"),
+                         F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def filter_order_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five text filters removes from each source in every order they can run in."""
+    labels = _table(spark, folder, "labels").where("doc_id is not null").groupBy(F.col("doc_id").alias("id")).agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    rows = filter_audit.text_filters(_table(spark, folder, "documents")).join(small_side(labels), "id", "left")
+    return filter_audit.filter_interactions(rows, ["A", "B", "C", "D", "E"], ["good", "toxic"])
+
+
+def source_wording(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in wording, and by which terms."""
+    return source_terms.source_divergence(_table(spark, folder, "documents"))
