@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from feedrank.llm.joins import BROADCAST_ROWS
 from feedrank.session import cut_lineage, release
 
 
-def _nearest(links: DataFrame) -> DataFrame:
-    return links.groupBy("a").agg(F.min("b").alias("least"))
+def _with_nearest(links: DataFrame, number: int) -> DataFrame:
+    """Each link with the smallest neighbour of ``a``; while links are few, these are broadcast, so no task gets a whole star."""
+    least = links.groupBy("a").agg(F.min("b").alias("least"))
+    return links.join(F.broadcast(least) if number <= BROADCAST_ROWS else least, "a")
 
 
-def _summary(links: DataFrame) -> tuple:
-    """The same for equal link tables only, so that an unchanged table ends the rounds."""
-    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+def _stored(links: DataFrame) -> tuple[DataFrame, int, int]:
+    """The links written to the shared folder, their number, and a sum that only equal link tables share."""
+    seen = Observation()
+    mark = F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))
+    out = cut_lineage(links.observe(seen, F.count(F.lit(1)).alias("n"), mark.alias("mark")), "links")
+    return out, seen.get["n"], seen.get["mark"]
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -29,21 +35,19 @@ def components(links: DataFrame) -> DataFrame:
     for nothing.
     """
     a, b = links.columns
-    state = cut_lineage(links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
-                        .where(f"`{a}` is not null and `{b}` is not null").where("a != b").distinct(), "links")
-    seen = _summary(state)
-    while True:
+    state, number, mark = _stored(links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
+                                  .where(f"`{a}` is not null and `{b}` is not null").where("a != b").distinct())
+    while number:
         both = state.unionByName(state.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = cut_lineage(both.join(_nearest(both), "a").where("b > a")
-                            .select(F.col("b").alias("a"), F.least("a", "least").alias("b")).distinct(), "links")
+        large = cut_lineage(_with_nearest(both, 2 * number).where("b > a")
+                            .select(F.col("b").alias("a"), F.least("a", "least").alias("b")), "links")
         ends = F.explode(F.array(F.struct("a", F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b"))))
-        new = cut_lineage(large.join(_nearest(large), "a").select(ends.alias("x")).select("x.*").where("a != b").distinct(), "links")
+        new, number, now = _stored(_with_nearest(large, number).select(ends.alias("x")).select("x.*").where("a != b").distinct())
         release(large)
         release(state)
         state = new
-        now = _summary(state)
-        if now == seen:
+        if now == mark:
             break
-        seen = now
+        mark = now
     ends = state.select(F.col("a").alias("id"), F.col("b").alias("component"))
     return ends.union(state.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())
