@@ -20,19 +20,20 @@ from pyspark.sql import functions as F
 
 from feedrank.operators import als as als_ops
 from feedrank.operators import approx
-from feedrank.operators import canonical, dictionary, metrics, refresh, support, topk
+from feedrank.operators import canonical, dictionary, metrics, refresh, returns, sessions, similar, support, topk
 from feedrank.operators import popularity as pop
 from feedrank.operators import sampling
 from feedrank.plans import encode as encode_plans
 from feedrank.plans import popularity as pop_plans
-from feedrank.plans import models, prepare, profiles, scoring
-from feedrank.session import new_work_dir
+from feedrank.plans import models, prepare, profiles, recommend, scoring
+from feedrank.session import cut_lineage, new_work_dir
 from feedrank.sources import factors as factor_store
-from feedrank.sources.counts import CountTable
+from feedrank.sources import published
 from feedrank.sources import splits as split_store
 from feedrank.sources import views
 from feedrank.sources import tables
-from feedrank.sources.listens import plays, scan_interactions as scan_log
+from feedrank.sources.listens import dated_plays, plays, scan_interactions as scan_log
+from feedrank.streaming import charts as stream_charts
 from feedrank.streaming import counts as stream_counts
 from feedrank.streaming import listens as stream_listens
 
@@ -470,12 +471,12 @@ def approx_popular_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_play_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the training log's counts, merge the test log in as one batch, then
-    merge the same batch again (a no-op); returns the stored table."""
-    table = CountTable(spark, new_work_dir(spark, "counts")).create(play_counts(spark, data_dir))
-    batch = _test_plays(spark, data_dir)
-    table.merge_plays(batch, "listens_test")
-    table.merge_plays(batch, "listens_test")
-    return table.read()
+    merge the same batch again, which replaces it; returns the table's counts."""
+    root = new_work_dir(spark, "counts")
+    stream_counts.store_batch(play_counts(spark, data_dir), root, "listens")
+    for _ in range(2):
+        stream_counts.store_batch(support.play_counts(_test_plays(spark, data_dir)), root, "listens_test")
+    return stream_counts.read_counts(spark, root)
 
 
 def ingest_listens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -488,9 +489,8 @@ def ingest_listens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _streamed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_work_dir(spark, "stream-counts")
-    stream_counts.stream_play_counts(spark, tables.table_path(data_dir, tables.LISTENS), f"{root}/table",
-                                     f"{root}/checkpoint")
-    return CountTable(spark, f"{root}/table").read()
+    stream_counts.stream_play_counts(spark, tables.table_path(data_dir, tables.LISTENS), f"{root}/table", f"{root}/checkpoint")
+    return stream_counts.read_counts(spark, f"{root}/table")
 
 
 def stream_play_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -503,6 +503,63 @@ def stream_item_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_counts.item_listeners(_streamed_counts(spark, data_dir))
 
 
+def stream_weekly_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly top-100 charts with movement, kept by streaming the training log."""
+    root = new_work_dir(spark, "weekly-charts")
+    stream_charts.stream_weekly_charts(spark, tables.table_path(data_dir, tables.LISTENS), root, f"{root}/checkpoint")
+    return stream_charts.read_charts(spark, root)
+
+
+# --- how people listen ----------------------------------------------------------
+
+def listening_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start, end and size of every sitting of every listener of the training log."""
+    return sessions.listening_sessions(dated_plays(tables.read_train_log(spark, data_dir)))
+
+
+def next_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hundred recordings that most listeners play right after each recording."""
+    return sessions.next_items(dated_plays(tables.read_train_log(spark, data_dir)), K)
+
+
+def last_artist_play(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When the listener of each test play last heard its artist before, in either log."""
+    return returns.last_artist_play(dated_plays(tables.read_test_log(spark, data_dir)), dated_plays(tables.read_train_log(spark, data_dir)),
+                                    tables.read_tracks(spark, data_dir))
+
+
+# --- lists for listeners --------------------------------------------------------
+
+def similar_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every well-supported recording, the hundred that share the most listeners with it."""
+    return similar.similar_items(prepare.filtered_counts(_train_plays(spark, data_dir)), k=K)
+
+
+def recommend_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top-100 lists without what the listener already played, from the chart and from the stored model."""
+    lists = cut_lineage(recommend.recommend_unseen(_splits(spark, data_dir), *_stored_model(spark, data_dir), BETA, K), "unseen-lists")
+    for row in metrics.mean_metrics(lists, ["model"]).collect():
+        log.info("lists of unseen items: %s", row.asDict())
+    return lists
+
+
+def publish_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A hundred recordings with titles for every known listener, stored as the published lists."""
+    users, items = _stored_model(spark, data_dir)
+    listeners = _logged_users(spark, data_dir).union(users.select("user_id"))
+    lists = recommend.published_lists(listeners, prepare.filtered_counts(_train_plays(spark, data_dir)), users, items,
+                                      tables.read_tracks(spark, data_dir), BETA, K)
+    root = new_work_dir(spark, "published")
+    log.info("lists published at %s", published.publish(lists, root))
+    return published.read_published(spark, root)
+
+
+def _logged_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everyone named in either log, also by a play without a recording."""
+    logs = tables.read_train_log(spark, data_dir).select("user_id").union(tables.read_test_log(spark, data_dir).select("user_id"))
+    return logs.where("user_id is not null").distinct()
+
+
 # --- reports ------------------------------------------------------------------
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,6 +78,23 @@ def popularity_recommend(users: DataFrame, top: DataFrame, k: int = 100) -> Data
     return ranks.join(F.broadcast(top.select("rank", "item_id")), "rank").select("user_id", "rank", "item_id")
 
 
+def unseen_popular(scores: DataFrame, users: DataFrame, seen: DataFrame, k: int = 100) -> DataFrame:
+    """Each user's ``k`` most popular items without those they have seen: ``user_id, rank, item_id``.
+
+    ``seen`` holds distinct ``user_id, item_id``.  Someone who has seen n items
+    finds ``k`` others among the first ``k + n`` of the chart, so each user is
+    compared with that much of it and no more.
+    """
+    counts = (users.select("user_id").distinct().join(seen.groupBy("user_id").agg(F.count("*").alias("n")), "user_id", "left")
+              .select("user_id", (F.coalesce("n", F.lit(0)) + k).alias("reach")))
+    most = counts.agg(F.max("reach")).first()[0] or k
+    chart = popular_topk(scores, int(most)).select(F.col("rank").cast("long").alias("place"), "item_id")
+    places = counts.select("user_id", F.explode(F.sequence(F.lit(1).cast("long"), "reach")).alias("place"))
+    left = places.join(chart, "place").join(seen.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti")
+    rank = F.row_number().over(Window.partitionBy("user_id").orderBy("place"))
+    return left.withColumn("rank", rank).where(F.col("rank") <= k).select("user_id", "rank", "item_id")
+
+
 def shared_list_hits(truth: DataFrame, top: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Hits of a list shared by all users: ``*by, user_id, rank``.
 

@@ -24,12 +24,24 @@ from feedrank.session import ship_library
 CELL_SCHEMA = "user_id long, item_id string, score double"
 
 
+def _best_of_groups(scores: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every row the best score of each group of columns, and the first column that has it."""
+    by = np.argsort(groups, kind="stable")
+    starts = np.flatnonzero(np.diff(groups[by], prepend=-1))
+    scores = scores[:, by]
+    best = np.maximum.reduceat(scores, starts, axis=1)
+    reached = scores == np.repeat(best, np.diff(starts, append=len(by)), axis=1)
+    return best, np.minimum.reduceat(np.where(reached, by, len(by)), starts, axis=1)
+
+
 def _top_in_cell(k: int):
     def kernel(users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
+        none = pd.DataFrame({"user_id": pd.Series([], dtype="int64"), "item_id": pd.Series([], dtype="object"),
+                             "score": pd.Series([], dtype="float64")})
+        seen = users[users["seen"].notna()]
+        users = users[users["seen"].isna()]
         if users.empty or items.empty:
-            return pd.DataFrame({"user_id": pd.Series([], dtype="int64"),
-                                 "item_id": pd.Series([], dtype="object"),
-                                 "score": pd.Series([], dtype="float64")})
+            return none
         # Python compares str by code point, which is the UTF-8 byte order
         items = items.sort_values("item_id", kind="stable").reset_index(drop=True)
         u = np.stack(users["features"].to_numpy()).astype(np.float64)
@@ -37,6 +49,14 @@ def _top_in_cell(k: int):
         scores = u @ v.T
         scores += users["bias"].to_numpy(np.float64)[:, None]
         scores += items["bias"].to_numpy(np.float64)[None, :]
+        if len(seen):
+            row = pd.Index(users["user_id"]).get_indexer(seen["user_id"])
+            column = pd.Index(items["item_id"]).get_indexer(seen["seen"])
+            known = (row >= 0) & (column >= 0)
+            scores[row[known], column[known]] = -np.inf
+        columns = None
+        if items["grp"].notna().any():
+            scores, columns = _best_of_groups(scores, pd.factorize(items["grp"].fillna(items["item_id"]))[0])
         n_items = scores.shape[1]
         kk = min(k, n_items)
         if kk < n_items:
@@ -46,12 +66,12 @@ def _top_in_cell(k: int):
             threshold = scores.min(axis=1)
         rows, cols, vals = [], [], []
         for r in range(scores.shape[0]):
-            cand = np.nonzero(scores[r] >= threshold[r])[0]
-            order = np.lexsort((cand, -scores[r, cand]))[:kk]
-            chosen = cand[order]
-            rows.append(np.full(len(chosen), r))
-            cols.append(chosen)
-            vals.append(scores[r, chosen])
+            cand = np.nonzero((scores[r] >= threshold[r]) & (scores[r] > -np.inf))[0]
+            item = cand if columns is None else columns[r, cand]
+            order = np.lexsort((item, -scores[r, cand]))[:kk]
+            rows.append(np.full(len(order), r))
+            cols.append(item[order])
+            vals.append(scores[r, cand[order]])
         rows_a, cols_a = np.concatenate(rows), np.concatenate(cols)
         return pd.DataFrame({
             "user_id": users["user_id"].to_numpy(np.int64)[rows_a],
@@ -80,7 +100,7 @@ def _largest_group(df: DataFrame, model_col: str | None) -> int:
 
 def factor_topk(users: DataFrame, items: DataFrame, k: int = 100, user_block_rows: int = 1024,
                 item_block_rows: int = 4096, min_cells: int | None = None,
-                model_col: str | None = None) -> DataFrame:
+                model_col: str | None = None, seen: DataFrame | None = None, group_col: str | None = None) -> DataFrame:
     """``[model,] user_id, rank, item_id, score`` for ranks 1..min(k, number of items).
 
     ``users`` holds ``user_id, features, bias`` and ``items`` holds
@@ -90,6 +110,13 @@ def factor_topk(users: DataFrame, items: DataFrame, k: int = 100, user_block_row
     With ``model_col`` (an integer column on both sides), several models are
     scored in the same pass: cells never mix models, and every model's users
     are ranked over that model's items only.
+
+    ``seen`` names distinct ``user_id, item_id`` pairs to leave out (not with
+    ``model_col``).  Each goes to the one cell that scores it, so a list is
+    complete however many of the best items its user has seen.  With
+    ``group_col``, items that share a non-null value of this column of ``items``
+    count as one, and a list holds only the best of them.  Values must not be
+    item ids.  Such items are dealt to one block.
     """
     spark = users.sparkSession
     ship_library(spark)
@@ -103,12 +130,20 @@ def factor_topk(users: DataFrame, items: DataFrame, k: int = 100, user_block_row
                      F.col("user_id").alias("user_id"), F.col("features").alias("features"),
                      F.col("bias").alias("bias"),
                      F.pmod(F.xxhash64("user_id"), F.lit(bu)).alias("ub"),
-                     F.explode(F.sequence(F.lit(0), F.lit(bi - 1))).alias("ib"))
+                     F.explode(F.sequence(F.lit(0), F.lit(bi - 1)).cast("array<long>")).alias("ib"),
+                     F.lit(None).cast("string").alias("seen"))
+    group = F.col(group_col) if group_col else F.lit(None).cast("string")
+    item_block = lambda key: F.pmod(F.xxhash64(key), F.lit(bi))
+    if seen is not None:
+        grouped = items.select("item_id", F.coalesce(group, "item_id").alias("key"))
+        pairs = seen.join(grouped, "item_id").join(users.select("user_id"), "user_id", "left_semi")
+        u = u.unionByName(pairs.select("user_id", F.pmod(F.xxhash64("user_id"), F.lit(bu)).alias("ub"), item_block(F.col("key")).alias("ib"),
+                                       F.col("item_id").alias("seen")), allowMissingColumns=True)
     i = items.select(*[F.col(c).cast("int").alias(c) for c in keys],
                      F.col("item_id").alias("item_id"), F.col("features").alias("features"),
                      F.col("bias").alias("bias"),
-                     F.pmod(F.xxhash64("item_id"), F.lit(bi)).alias("ib"),
-                     F.explode(F.sequence(F.lit(0), F.lit(bu - 1))).alias("ub"))
+                     group.alias("grp"), item_block(F.coalesce(group, "item_id")).alias("ib"),
+                     F.explode(F.sequence(F.lit(0), F.lit(bu - 1)).cast("array<long>")).alias("ub"))
     kernel = _top_in_cell(k)
     drop = [*keys, "ub", "ib"]
 

@@ -294,12 +294,14 @@ def warp_recommend(model: WARPModel, users: DataFrame, k: int = 100) -> DataFram
 
 def warp_evaluate(splits: DataFrame, test: DataFrame, k: int = 100, seed: int = 42,
                   model_root: str | None = None, **params) -> tuple[WARPModel, DataFrame]:
+    """Fit WARP and score it on validation (sampled train users with held-out rows) and on test (all users)."""
     dicts = shared_dictionaries(splits, test)
     model = warp_fit(splits, test, seed=seed, dicts=dicts, **params)
     if model_root:
         dicts.save(model_root)
         write_factors(model.user_factors, model.item_factors, f"{model_root}/factors")
-    val = sampling.restrict_to_sample(split_rows(splits, "validation"), 0.5, seed, sampling.MODEL_SALT)
+    sampled = sampling.sample_users(split_rows(splits, "train"), 0.5, seed, sampling.MODEL_SALT)
+    val = split_rows(splits, "validation").join(sampled, "user_id", "left_semi")
     results = evaluate_on_splits(model.user_factors, model.item_factors,
                                  {"validation": val, "test": test.select("user_id", "item_id")}, k)
     return model, results

@@ -53,6 +53,17 @@ def plays(log: DataFrame) -> DataFrame:
                .select("user_id", F.col("recording_msid").alias("item_id")))
 
 
+def dated_plays(log: DataFrame, since: str = "2000-01-01", ahead: str = "24 hours") -> DataFrame:
+    """Plays whose time can be trusted: ``user_id, item_id, listened_at, inserted_at``; repeats kept.
+
+    Plays dated before ``since``, or later than ``ahead`` after they were
+    received, come from a device with a broken clock.
+    """
+    trusted = F.expr(f"listened_at >= timestamp_ntz'{since}' and listened_at <= inserted_at + interval {ahead}")
+    return (log.where(F.col("user_id").isNotNull() & F.col("recording_msid").isNotNull() & trusted)
+               .select("user_id", F.col("recording_msid").alias("item_id"), "listened_at", "inserted_at"))
+
+
 def scan_interactions(spark: SparkSession, variants: Mapping[str, str], variant: str = "all") -> DataFrame:
     """Plays of the training log named by ``variant`` (``'small'`` or ``'all'``).
 

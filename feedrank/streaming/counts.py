@@ -1,9 +1,10 @@
-"""Play counts kept current as listens stream in.
+"""Play counts kept current as plays arrive in batches.
 
-Each micro-batch is counted and merged into a :class:`CountTable` under the
-key ``<name>:<batch id>``.  Structured Streaming replays an unfinished batch
-with the same id and data after a restart, and the table's ledger turns the
-replay into a no-op, so no play is lost or counted twice.
+The stored table has one Parquet partition a batch with the play counts of that
+batch alone, so a batch costs work in proportion to its own size.  Storing a
+batch again replaces its partition: Structured Streaming replays an unfinished
+batch with the same number and data after a restart, and no play is lost or
+counted twice.  Readers add the partitions up.
 
 Per-item plays and distinct listeners are derived from the pair counts: a
 listener counts once per item however many plays, and a user's state never
@@ -15,22 +16,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedrank.sources.counts import CountTable
+from feedrank.operators.support import play_counts
+from feedrank.session import path_exists
 from feedrank.streaming.listens import keys_present, read_listen_stream
 
+COUNTS = "user_id long, item_id string, frequency long"
 
-def stream_play_counts(spark: SparkSession, source: str, table_root: str, checkpoint: str,
-                       name: str = "plays", max_files_per_trigger: int | None = None,
-                       available_now: bool = True):
-    """Start (or resume) the upserting stream; returns the query."""
-    table = CountTable(spark, table_root)
+
+def store_batch(counts: DataFrame, root: str, batch: str) -> None:
+    """Store ``user_id, item_id, frequency`` as one batch of the table at ``root``, in place of any earlier version of it."""
+    (counts.select("user_id", "item_id", "frequency", F.lit(batch).alias("batch"))
+     .write.partitionBy("batch").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(root))
+
+
+def read_counts(spark: SparkSession, root: str) -> DataFrame:
+    """``user_id, item_id, frequency`` over all batches stored at ``root``."""
+    if not path_exists(spark, root):
+        return spark.createDataFrame([], COUNTS)
+    return (spark.read.schema(f"{COUNTS}, batch string").parquet(root)
+            .groupBy("user_id", "item_id").agg(F.sum("frequency").alias("frequency")))
+
+
+def stream_play_counts(spark: SparkSession, source: str, root: str, checkpoint: str,
+                       max_files_per_trigger: int | None = None, available_now: bool = True):
+    """Start (or resume) the stream that counts plays into the table at ``root``; returns the query."""
     stream = read_listen_stream(spark, source, max_files_per_trigger)
     plays = stream.where(keys_present()).select("user_id", F.col("recording_msid").alias("item_id"))
+    return run_batches(plays, lambda batch, number: store_batch(play_counts(batch), root, str(number)), checkpoint, available_now)
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.merge_plays(batch, f"{name}:{batch_id}")
 
-    writer = plays.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
+def run_batches(stream: DataFrame, handle, checkpoint: str, available_now: bool = True):
+    """Hand every micro-batch to ``handle(batch, number)``; with ``available_now``, until all present data is consumed."""
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     query = writer.start()
     if available_now:

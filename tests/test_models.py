@@ -158,3 +158,27 @@ def test_topk_on_als_factors_agrees_with_mllib_and_survives_reload(spark, tmp_pa
     again = models.recommend(u2, i2, users, 10).collect()
     assert sorted((r["user_id"], r["rank"], r["item_id"]) for r in again) == \
         sorted((r["user_id"], r["rank"], r["item_id"]) for r in mine)
+
+
+def test_evaluations_count_the_right_listeners(spark, tmp_path):
+    """Validation counts sampled train users with held-out rows; a user without train rows never counts there."""
+    splits, test = _planted(spark, n_users=60)
+    only_held_out = spark.createDataFrame([(u, "item0003", 1, "validation") for u in range(5000, 5040)], splits.schema)
+    splits = splits.unionByName(only_held_out).checkpoint()
+    users = lambda name: {r[0] for r in models.split_rows(splits, name).select("user_id").distinct().collect()}
+    sampled = {r[0] for r in models.sampling.sample_users(models.split_rows(splits, "train"), 0.5, 42, models.sampling.MODEL_SALT).collect()}
+    both = len(sampled & users("validation"))
+    in_test = test.select("user_id").distinct().count()
+    model, results = models.warp_evaluate(splits, test, k=10, model_root=str(tmp_path / "warp"), blocks=2)
+    assert {r["split"]: r["num_users"] for r in results.collect()} == {"validation": both, "test": in_test}
+    lists = models.warp_recommend(model, test, 10)
+    assert lists.count() == 10 * in_test and lists.select("user_id", "item_id").distinct().count() == 10 * in_test
+    stored = spark.read.parquet(str(tmp_path / "warp/user_dictionary"))
+    assert stored.count() == len(users("train") | users("validation") | {999999})
+    als = models.als_evaluate(splits, test, rank=4, k=10, model_root=str(tmp_path / "als"))
+    known = {r[0] for r in test.select("user_id").distinct().collect()} & sampled
+    assert {r["split"]: r["num_users"] for r in als.results.collect()} == {"validation": both, "test": len(known)}
+    assert spark.read.parquet(str(tmp_path / "als/item_dictionary")).count() == splits.select("item_id").distinct().count() + 1
+    table = models.model_comparison(splits, test, 10, (als.fitted.user_factors, als.fitted.item_factors), 10).collect()
+    assert {(r["model"], r["split"]) for r in table} == {(m, s) for m in ("popularity", "als", "warp") for s in ("validation", "test")}
+    assert all(len({r["num_users"] for r in table if r["split"] == s}) == 1 for s in ("validation", "test"))

@@ -6,8 +6,8 @@ import pytest
 
 from conftest import rows_of
 from feedrank.operators import approx, support
-from feedrank.sources.counts import CountTable
 from feedrank.sources.listens import plays, read_listens
+from feedrank.streaming import charts
 from feedrank.streaming import counts as stream_counts
 from feedrank.streaming import listens as stream_listens
 
@@ -41,50 +41,22 @@ def test_ingest_resumes_exactly_once(spark, data_root, tmp_path):
     assert stream_listens.read_quarantine(spark, paths).count() == int((~keyed).sum())
 
 
-def test_count_table_merges_once(spark, data_root, tmp_path):
-    base = plays(read_listens(spark, f"{data_root}/odd/listens.parquet"))
-    batch = plays(read_listens(spark, f"{data_root}/odd/listens_test.parquet"))
-    table = CountTable(spark, str(tmp_path / "counts")).create(support.play_counts(base))
-    assert table.merge_plays(batch, "b1") is True
-    first = rows_of(table.read().collect())
-    assert table.merge_plays(batch, "b1") is False
-    assert rows_of(table.read().collect()) == first
-    expected = rows_of(support.play_counts(base.unionByName(batch)).collect())
-    assert first == expected
-
-
-def test_interrupted_merge_leaves_table_unchanged(spark, tmp_path):
-    table = CountTable(spark, str(tmp_path / "counts"))
-    table.create(spark.createDataFrame([(1, "a", 2)], "user_id long, item_id string, frequency long"))
-    # data written without its ledger entry, as after a crash mid-merge
-    spark.createDataFrame([(9, "z", 99)], "user_id long, item_id string, frequency long") \
-        .write.parquet(str(tmp_path / "counts" / "data" / "v1-delta-orphan"))
-    assert rows_of(table.read().collect()) == [(1, "a", 2)]
-    table.merge_plays(spark.createDataFrame([(1, "a"), (2, "b")], "user_id long, item_id string"), "b2")
-    assert rows_of(table.read().collect()) == [(1, "a", 3), (2, "b", 1)]
-
-
-def test_compaction_keeps_counts_and_ledger(spark, tmp_path):
-    table = CountTable(spark, str(tmp_path / "counts"), compact_every=3)
-    schema = "user_id long, item_id string"
-    table.create(spark.createDataFrame([(1, "a", 1)], "user_id long, item_id string, frequency long"))
-    for n in range(7):
-        table.merge_plays(spark.createDataFrame([(1, "a"), (n, f"i{n}")], schema), f"batch-{n}")
-    # a replayed batch, after compactions, is still recognized and ignored
-    assert table.merge_plays(spark.createDataFrame([(1, "a")], schema), "batch-3") is False
-    got = dict(((r["user_id"], r["item_id"]), r["frequency"]) for r in table.read().collect())
-    assert got[(1, "a")] == 1 + 7
-    assert all(got[(n, f"i{n}")] == 1 for n in range(7) if n != 1)
-    assert got[(1, "i1")] == 1
-    assert sum(e["kind"] == "base" for e in table._ledger()) >= 3
+def test_a_batch_stored_again_replaces_itself(spark, data_root, tmp_path):
+    root = str(tmp_path / "counts")
+    assert stream_counts.read_counts(spark, root).count() == 0
+    first, second = (plays(read_listens(spark, f"{data_root}/odd/{name}.parquet")) for name in ("listens", "listens_test"))
+    for batch, rows in (("1", first), ("2", second), ("2", second), ("1", first)):
+        stream_counts.store_batch(support.play_counts(rows), root, batch)
+    assert rows_of(stream_counts.read_counts(spark, root).collect()) == rows_of(support.play_counts(first.unionByName(second)).collect())
 
 
 def test_streamed_counts_equal_batch_counts(spark, data_root, tmp_path):
-    _chunks(data_root, tmp_path / "src", parts=3)
+    _chunks(data_root, tmp_path / "src", parts=3, first=2)
     source = str(tmp_path / "src")
     stream_counts.stream_play_counts(spark, source, str(tmp_path / "t"), str(tmp_path / "c"), max_files_per_trigger=1)
+    _chunks(data_root, tmp_path / "src", parts=3)
     stream_counts.stream_play_counts(spark, source, str(tmp_path / "t"), str(tmp_path / "c"))
-    got = CountTable(spark, str(tmp_path / "t")).read()
+    got = stream_counts.read_counts(spark, str(tmp_path / "t"))
     expected = support.play_counts(plays(read_listens(spark, source)))
     assert rows_of(got.collect()) == rows_of(expected.collect())
     items = stream_counts.item_listeners(got)
@@ -92,6 +64,34 @@ def test_streamed_counts_equal_batch_counts(spark, data_root, tmp_path):
     assert items.count() == exp_items.count()
 
 
+def _charts(con, path):
+    con.execute(f"CREATE OR REPLACE VIEW listens AS SELECT * FROM read_parquet('{path}')")
+    return rows_of_any(con.sql(charts.WEEKLY_CHARTS_SQL).fetchall())
+
+
+def rows_of_any(rows):
+    return sorted(map(tuple, rows), key=repr)
+
+
+def test_charts_are_corrected_by_late_plays_and_replays(spark, data_root, tmp_path):
+    """The log arrives shuffled, so every part holds plays of weeks that have a chart already."""
+    source, root = tmp_path / "src", str(tmp_path / "charts")
+    source.mkdir()
+    con = duckdb.connect()
+    log = f"read_parquet('{data_root}/sf0.001/listens.parquet')"
+    for part in range(3):
+        con.execute(f"COPY (SELECT * FROM {log} WHERE hash(listened_at, recording_msid) % 3 = {part}) TO '{source}/{part}.parquet'")
+        if part != 1:  # the second part is consumed together with the third, after a restart
+            charts.stream_weekly_charts(spark, str(source), root, str(tmp_path / "c"), max_files_per_trigger=1)
+            assert rows_of_any(charts.read_charts(spark, root).collect()) == _charts(con, f"{source}/*.parquet")
+    # a batch that is replayed after a stop replaces what it wrote, and an empty one changes nothing
+    last = read_listens(spark, f"{source}/2.parquet")
+    charts.add_batch(last.limit(0), f"{root}-new", "1")
+    charts.add_batch(last, f"{root}-new", "2")
+    charts.add_batch(last, f"{root}-new", "2")
+    assert rows_of_any(charts.read_charts(spark, f"{root}-new").collect()) == _charts(con, f"{source}/2.parquet")
+
+
 def test_sketches_within_bounds(spark, data_root):
     path = f"{data_root}/sf0.01/listens.parquet"
     p = plays(read_listens(spark, path))
