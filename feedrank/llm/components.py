@@ -9,9 +9,13 @@ from feedrank.llm.joins import BROADCAST_ROWS
 from feedrank.session import cut_lineage, release
 
 
+def _nearest(links: DataFrame) -> DataFrame:
+    return links.groupBy("a").agg(F.min("b").alias("least"))
+
+
 def _with_nearest(links: DataFrame, number: int) -> DataFrame:
     """Each link with the smallest neighbour of ``a``; while links are few, these are broadcast, so no task gets a whole star."""
-    least = links.groupBy("a").agg(F.min("b").alias("least"))
+    least = _nearest(links)
     return links.join(F.broadcast(least) if number <= BROADCAST_ROWS else least, "a")
 
 
@@ -41,8 +45,8 @@ def components(links: DataFrame) -> DataFrame:
         both = state.unionByName(state.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = cut_lineage(_with_nearest(both, 2 * number).where("b > a")
                             .select(F.col("b").alias("a"), F.least("a", "least").alias("b")), "links")
-        ends = F.explode(F.array(F.struct("a", F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b"))))
-        new, number, now = _stored(_with_nearest(large, number).select(ends.alias("x")).select("x.*").where("a != b").distinct())
+        others = _with_nearest(large, number).select(F.col("b").alias("a"), F.col("least").alias("b"))
+        new, number, now = _stored(others.union(_nearest(large)).where("a != b").distinct())
         release(large)
         release(state)
         state = new
