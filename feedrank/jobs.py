@@ -20,15 +20,15 @@ from pyspark.sql import functions as F
 
 from feedrank.operators import als as als_ops
 from feedrank.operators import approx
-from feedrank.operators import canonical, dictionary, metrics, refresh, returns, sessions, similar, support, topk
+from feedrank.operators import canonical, dictionary, metrics, reasons, refresh, returns, sessions, similar, spellings, support, topk
 from feedrank.operators import popularity as pop
 from feedrank.operators import sampling
 from feedrank.plans import encode as encode_plans
 from feedrank.plans import popularity as pop_plans
-from feedrank.plans import models, prepare, profiles, recommend, scoring
+from feedrank.plans import backtest, models, prepare, profiles, promote, recommend, scoring
 from feedrank.session import cut_lineage, new_work_dir
 from feedrank.sources import factors as factor_store
-from feedrank.sources import published
+from feedrank.sources import live, published
 from feedrank.sources import splits as split_store
 from feedrank.sources import views
 from feedrank.sources import tables
@@ -450,6 +450,15 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.model_comparison(splits, test, beta, (search.user_factors, search.item_factors), K)
 
 
+def promote_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A new ALS model of the full training log against the stored one on the test log; the better one is live."""
+    root = new_work_dir(spark, "models")
+    live.make_live(spark, f"{root}/live", "saved", *(tables.table_path(data_dir, t) for t in (tables.USER_FACTORS, tables.ITEM_FACTORS)))
+    scores = promote.promote_model(play_counts(spark, data_dir), _test_plays(spark, data_dir), f"{root}/live", f"{root}/new", K)
+    log.info("live model: %s", live.live_row(spark, f"{root}/live").asDict())
+    return scores
+
+
 # --- approximate profiles -----------------------------------------------------
 
 def approx_log_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -554,12 +563,27 @@ def publish_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return published.read_published(spark, root)
 
 
+def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every recording on the stored model's lists, the most similar one in the listener's history."""
+    users, items = _stored_model(spark, data_dir)
+    return reasons.explain_lists(topk.factor_topk(users, items, K), _train_plays(spark, data_dir), items)
+
+
 def _logged_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everyone named in either log, also by a play without a recording."""
     logs = tables.read_train_log(spark, data_dir).select("user_id").union(tables.read_test_log(spark, data_dir).select("user_id"))
     return logs.where("user_id is not null").distinct()
 
 
+# --- the catalog ---------------------------------------------------------------
+
+def match_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The canonical recording of every track that lacks one, found by artist and title under other spellings."""
+    matched = cut_lineage(spellings.match_spellings(tables.read_tracks(spark, data_dir)), "matched")
+    log.info("tracks of known recordings, matched without their own row: %s", spellings.match_quality(matched).asDict())
+    return matched.where("known_mbid is null").select("recording_msid", "recording_mbid", "edits")
+
+
 # --- reports ------------------------------------------------------------------
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -567,6 +591,12 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.late_arrivals(tables.read_train_log(spark, data_dir))
 
 
+def chart_window_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well charts of the last 1, 3, 6 and 12 months foretell each month of both logs."""
+    both = tables.read_train_log(spark, data_dir).unionByName(tables.read_test_log(spark, data_dir))
+    return backtest.chart_window_sweep(dated_plays(both), beta=BETA, k=K)
+
+
 def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the stored model's catalog its top-100 lists ever show."""
     users, items = _stored_model(spark, data_dir)

@@ -24,9 +24,19 @@ def publish(rows: DataFrame, root: str) -> str:
     return path
 
 
+def _last(spark: SparkSession, root: str) -> str | None:
+    """The last complete version's folder, if there is one."""
+    return next((f"{root}/{name}" for name in reversed(_runs(spark, root)) if path_exists(spark, f"{root}/{name}/_SUCCESS")), None)
+
+
+def exists(spark: SparkSession, root: str) -> bool:
+    """Whether a complete version of the table at ``root`` was published."""
+    return _last(spark, root) is not None
+
+
 def read_published(spark: SparkSession, root: str) -> DataFrame:
     """The last complete version of the table at ``root``."""
-    for name in reversed(_runs(spark, root)):
-        if path_exists(spark, f"{root}/{name}/_SUCCESS"):
-            return spark.read.parquet(f"{root}/{name}")
-    raise ValueError(f"nothing is published at {root}")
+    path = _last(spark, root)
+    if path is None:
+        raise ValueError(f"nothing is published at {root}")
+    return spark.read.parquet(path)
