@@ -41,10 +41,9 @@ def read_sentences(texts: pa.Array) -> Sentences:
         last[:-1] = _END[data[ends[:-1] - 1]] | (np.searchsorted(lines, starts[1:]) > np.searchsorted(lines, ends[:-1]))
     begins = np.concatenate([[True], last[:-1]]) if len(starts) else last
     begins[words.firsts[:-1][words.firsts[:-1] < len(starts)]] = True
-    bare_starts, bare_ends = starts.copy(), ends.copy()
-    for _ in range(4):
-        bare_ends -= _MARK[data[bare_ends - 1]] & (bare_ends - bare_starts > 1)
-        bare_starts += _MARK[data[bare_starts]] & (bare_ends - bare_starts > 1)
+    plain = np.concatenate([[-1], np.flatnonzero(~_MARK[data]), [len(data)]])  # a word of marks only keeps its last one
+    bare_starts = np.minimum(plain[np.searchsorted(plain, starts)], ends - 1)
+    bare_ends = np.maximum(plain[np.searchsorted(plain, ends) - 1] + 1, bare_starts + 1)
     features = np.empty((len(starts), 1 + len(STEMS)), np.int32)
     for k, n in enumerate((None, *STEMS)):
         hashes = hash_spans(data, bare_starts, np.minimum(bare_ends, bare_starts + n) if n else bare_ends)

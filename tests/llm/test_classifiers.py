@@ -3,12 +3,13 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from feedrank.llm import quality
 from feedrank.llm.labels import fit_on, held_out, labelled_sample
 from feedrank.llm.quality import fit_quality, score_quality
-from feedrank.llm.toxicity import fit_toxicity, score_toxicity
+from feedrank.llm.toxicity import fit_toxicity, read_sentences, score_toxicity
 
 
 @pytest.fixture(scope="module")
@@ -58,3 +59,9 @@ def test_dictionary_learns_from_all_texts():
     letters = np.random.default_rng(1).integers(97, 123, 13_000_000, np.uint8).tobytes().decode()
     texts = [letters] + [f"{i} the quiet harbour wakes before the bell {i * 7919}" for i in range(1500)]
     assert b"quiet harbour wakes" in quality.dictionary(texts)
+
+
+def test_words_lose_all_outer_punctuation():
+    s = read_sentences(pa.array(["word !!!!!!!word,,,,,,,, wo-rd ?????? ? x", None, ""]))
+    assert (s.features[0] == s.features[1]).all() and (s.features[0] != s.features[2]).any()
+    assert (s.features[3] == s.features[4]).all() and len(s.features) == 6
