@@ -16,7 +16,9 @@ from feedrank.llm.labelled_pages import PAGES
 from feedrank.llm.words import text_slices
 from feedrank.session import ship_library
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^"'>])*)>""", re.S)
+_HIDDEN_PARTS = r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
+_TAG = re.compile(_HIDDEN_PARTS + r"""|<(/?)([a-zA-Z][^\s/>]*+)((?:"[^"]*"|'[^']*'|[^"'>])*+)>|(?P<unclosed></?[a-zA-Z])""", re.S)
+_PLAIN_TAG = re.compile(_HIDDEN_PARTS + r"|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>", re.S)
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _MAIN = re.compile(r'data-main="(yes|no)"')
 _WORD = re.compile(r"[a-z]+")
@@ -52,12 +54,39 @@ class Page:
     marks: list[bool] = field(default_factory=lambda: [False])
 
 
-def drawing_end(source: str, start: re.Match) -> int:
+class Tags:
+    """Finds tags and comments one after the other, in time proportional to the page.
+
+    A ``>`` inside quotes does not end a tag.  Once a tag has no other, the page's
+    quotes cannot be trusted: that tag is text, and all later ones end at their first ``>``.
+    """
+
+    def __init__(self, source: str):
+        self.source, self.pattern = source, _TAG
+        self.last = source.rfind(">") + 1  # no tag ends behind it
+        comment = source.find("<!--", self.last)
+        self.length = comment if comment >= 0 else len(source)
+
+    def after(self, at: int) -> re.Match | None:
+        tag = self.pattern.search(self.source, at, self.last)
+        if tag and tag.lastgroup == "unclosed":
+            self.pattern = _PLAIN_TAG
+            tag = _PLAIN_TAG.search(self.source, tag.end(), self.last)
+        return tag
+
+    def end(self, tag: re.Match) -> int:
+        """Where the page goes on; a comment that nothing closes lasts to the page's end."""
+        open_comment = not tag[2] and self.source.startswith("<!--", tag.start()) and not tag[0].endswith("-->")
+        return self.length if open_comment else tag.end()
+
+
+def drawing_end(tags: Tags, start: re.Match) -> int:
     """Where the drawing with this ``svg`` start tag ends: at once if self-closed, after its end tag, or before what cannot stand in it."""
     if _EMPTY.search(start[3]):
         return start.end()
-    depth, foreign = 1, 0
-    for tag in _TAG.finditer(source, start.end()):
+    depth, foreign, at = 1, 0, start.end()
+    while tag := tags.after(at):
+        at = tags.end(tag)
         name = (tag[2] or "").lower()
         if name == "svg" or name in FOREIGN:
             step = -1 if tag[1] else 0 if _EMPTY.search(tag[3]) else 1
@@ -67,12 +96,13 @@ def drawing_end(source: str, start: re.Match) -> int:
                 return tag.end()
         elif name in BREAKS and not foreign:
             return tag.start()
-    return len(source)
+    return tags.length
 
 
 def read_page(source: str) -> Page:
     """Parse a page leniently: missing end tags are supplied and stray ones ignored."""
-    page, open_tags = Page(), [("page", 0)]
+    page, open_tags, tags = Page(), [("page", 0)], Tags(source)
+    opened: Counter[str] = Counter()  # how many elements of each name are open
     line: list[str] = []
     linked, in_link = 0, False
 
@@ -90,24 +120,28 @@ def read_page(source: str) -> Page:
             page.marks.append(page.marks[open_tags[-1][1]])
         linked = 0
 
-    at, n = 0, len(source)
+    def close(k: int) -> None:
+        while len(open_tags) > k:
+            opened[open_tags.pop()[0]] -= 1
+
+    at, n = 0, tags.length
     while at < n:
-        tag = _TAG.search(source, at)
+        tag = tags.after(at)
         piece = source[at:tag.start() if tag else n]
         line.append(piece)
         if in_link:
             linked += len(piece)
         if not tag:
             break
-        at, name = tag.end(), (tag[2] or "").lower()
+        at, name = tags.end(tag), (tag[2] or "").lower()
         if not name:
             continue
         if name == "svg" and not tag[1]:
-            at = drawing_end(source, tag)
+            at = drawing_end(tags, tag)
             continue
         if name in HIDDEN and not tag[1]:
-            close = re.compile(f"</{re.escape(name)}[^>]*>", re.I).search(source, at)
-            at = close.end() if close else n
+            end = re.compile(f"</{re.escape(name)}[^>]*>", re.I).search(source, at, tags.last)
+            at = end.end() if end else n
             continue
         if name == "a":
             in_link = not tag[1]
@@ -118,17 +152,13 @@ def read_page(source: str) -> Page:
         end_line()
         in_link = False
         if tag[1]:
-            for k in range(len(open_tags) - 1, 0, -1):
-                if open_tags[k][0] == name:
-                    del open_tags[k:]
-                    break
+            if opened[name]:
+                close(next(k for k in range(len(open_tags) - 1, 0, -1) if open_tags[k][0] == name))
             continue
         ended = ENDS.get(name, ())
         for k in range(len(open_tags) - 1, 0, -1):
-            if open_tags[k][0] in ended:
-                del open_tags[k:]
-            elif open_tags[k][0] == "p":
-                del open_tags[k:]
+            if open_tags[k][0] in ended or open_tags[k][0] == "p":
+                close(k)
             elif open_tags[k][0] in LISTS or k < len(open_tags) - 3:
                 break
         if name in VOID:
@@ -136,6 +166,7 @@ def read_page(source: str) -> Page:
         words = {w for m in _NAMES.finditer(tag[3]) for w in _WORD.findall((m[1] or m[2] or m[3] or "").lower())} if "=" in tag[3] else ()
         parent, mark = open_tags[-1][1], _MAIN.search(tag[3]) if "data-main" in tag[3] else None
         open_tags.append((name, len(page.parents)))
+        opened[name] += 1
         page.parents.append(parent)
         page.features.append([*([] if name in FRAME else [f"tag {name}" + (f" in {open_tags[-1][0]}" if name in OWNED else "")]), *(f"name {w}" for w in sorted(words))])
         page.texts.append(None)

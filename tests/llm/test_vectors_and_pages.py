@@ -1,5 +1,7 @@
 """Vector search, near-duplicate vectors, URL rules and page texts; all rows are made up for the tests."""
 
+import time
+
 import numpy as np
 import pytest
 
@@ -114,6 +116,20 @@ def test_text_after_a_drawing(drawing):
     assert main_text.main_text(page, main_text.fit_pages()) == "Title\n\nFirst.\n\nSecond."
 
 
+@pytest.mark.parametrize("broken", ["<a ", '<a "> "', "<!x", "<svg><a '", "<div>", "</script", "<!-- x -- "])
+def test_time_grows_with_the_page(broken):
+    """Half a megabyte of a mistake repeated, which a search from every tag to the page's end would take hours for."""
+    started = time.process_time()
+    main_text.read_page(broken * (500_000 // len(broken)) + "</x>" * 50_000)
+    assert time.process_time() - started < 20
+
+
+def test_text_around_broken_tags():
+    model = main_text.fit_pages()
+    assert main_text.main_text('<article><p>One <a title="x>two</a></p><p>Three</p></article>', model).endswith("Three")
+    assert main_text.main_text("<article><p>One</p><p>Two</p><!-- <p>Three</p>", model) == "One\n\nTwo"
+
+
 def test_message_passing_equals_enumeration():
     """Marginals of a small tree against the sum over all its states."""
     page, model = main_text.read_page("<article><p>One</p><div class=ad>Two</div></article>"), main_text.fit_pages()
