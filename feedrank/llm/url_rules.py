@@ -45,13 +45,35 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.array_sort(F.array_distinct(F.concat(parts(host, r"\.", "host "), parts(path, r"[/._-]", "path "))))
 
 
+def joint_tokens(labelled: DataFrame, support: float) -> DataFrame:
+    """``tokens, items`` for each distinct ``tokens``: its frequent tokens, those that always occur together as one item.
+
+    A path that many URLs share would otherwise make every subset of its tokens a
+    combination of its own.  Tokens below ``support`` cannot be in a frequent
+    combination.  The others are at most a URL's mean number of tokens divided by
+    ``support``, so their table is broadcast.  An item is its tokens joined by ``/``, which
+    no token holds.
+    """
+    sets = cut_lineage(labelled.groupBy("tokens").agg(F.count("*").alias("n")), "token-sets")
+    least = support * (sets.agg(F.sum("n")).first()[0] or 0)
+    tokens = (sets.select("n", F.xxhash64("tokens").alias("mark"), F.explode("tokens").alias("token"))
+              .groupBy("token").agg(F.sum("n").alias("urls"), F.count("*").alias("sets"), F.bit_xor("mark").alias("mark")).where(F.col("urls") >= least))
+    joint = (tokens.groupBy("urls", "sets", "mark").agg(F.sort_array(F.collect_set("token")).alias("tokens"))
+             .select(F.explode("tokens").alias("token"), F.array_join("tokens", "/").alias("item")))
+    return (sets.select("tokens", F.explode("tokens").alias("token")).join(F.broadcast(joint), "token")
+            .groupBy("tokens").agg(F.collect_set("item").alias("items")))
+
+
 def mine_rules(labelled: DataFrame, support: float = 0.005, confidence: float = 0.8) -> DataFrame:
     """``rule_id, items, verdict, confidence, support`` from ``tokens, verdict``, by FP-growth.
 
     Combinations of URL tokens that occur in a share ``support`` of the labelled
-    URLs and go with one verdict in a share ``confidence`` of their cases.
+    URLs and go with one verdict in a share ``confidence`` of their cases.  An item is
+    a token, or several joined by ``/`` of which any one stands for all (see :func:`joint_tokens`).
     """
-    basket = labelled.select(F.array_append("tokens", F.concat(F.lit("verdict "), "verdict")).alias("items"))
+    items = cut_lineage(joint_tokens(labelled, support), "items")
+    basket = (labelled.join(items, "tokens", "left")
+              .select(F.array_append(F.coalesce("items", F.array().cast("array<string>")), F.concat(F.lit("verdict "), "verdict")).alias("items")))
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(basket)
     return (model.associationRules.where("consequent[0] like 'verdict %'")
             .select(F.xxhash64(F.array_sort("antecedent"), "consequent").alias("rule_id"), F.col("antecedent").alias("items"),
@@ -80,11 +102,13 @@ def judge_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
             .withColumn("tokens", url_tokens(F.col("host"), F.col("path"))))
     urls = cut_lineage(urls, "urls")
     mined = cut_lineage(mine_rules(urls.where("given is not null").select("tokens", "given.verdict"), support, confidence), "url-rules")
-    index = mined.select(F.explode("items").alias("item"), "rule_id", F.size("items").alias("n"), "verdict", "confidence", "support")
+    index = (mined.select(F.explode("items").alias("of_rule"), "rule_id", F.size("items").alias("n"), "verdict", "confidence", "support")
+             .withColumn("item", F.explode(F.split("of_rule", "/"))))
     sets = urls.where("given is null").select("tokens").distinct()
     best = (sets.select("tokens", F.explode("tokens").alias("item")).join(index, "item")
-            .groupBy("tokens", "rule_id").agg(F.count("*").alias("found"), *[F.first(c).alias(c) for c in ("n", "verdict", "confidence", "support")])
+            .groupBy("tokens", "rule_id").agg(F.size(F.collect_set("of_rule")).alias("found"), *[F.first(c).alias(c) for c in ("n", "verdict", "confidence", "support")])
             .where("found = n").groupBy("tokens").agg(F.max(F.struct("confidence", "support", "n", "verdict")).alias("best")))
+    best = cut_lineage(best, "best-rules")  # its real size decides whether it is broadcast or a common set of tokens is split
     return (urls.join(best, "tokens", "left")
             .select("id", "host", "path", F.col("given.rule").alias("rule"),
                     F.coalesce("given.verdict", "best.verdict", F.lit(default)).alias("verdict"),

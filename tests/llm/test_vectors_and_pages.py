@@ -92,6 +92,15 @@ def test_url_rules(spark):
     assert got[10]["verdict"] == "block" and got[10]["confidence"] > 0.8  # learned from the blocked /de/ pages
 
 
+def test_a_long_common_path_is_one_item(spark):
+    """Forty tokens that always occur together have 2^40 subsets, all as frequent."""
+    path = "/".join(f"part{chr(97 + i % 26)}{'x' * (i // 26)}" for i in range(40))
+    rows = [(i, f"http://h{i % 7}.com/de/{path}/{i}") for i in range(60)] + [(100 + i, f"http://h{i % 7}.com/fr/{i}") for i in range(60)]
+    rows += [(300, "http://a.net/x/partc/1"), (301, "http://a.net/fr/1"), (302, "http://a.net/none")]
+    got = {r["id"]: r["verdict"] for r in url_rules.judge_urls(spark.createDataFrame(rows, "page_id long, url string")).collect()}
+    assert (got[300], got[301], got[302]) == ("block", "allow", "allow") and len(got) == 123
+
+
 def test_url_rules_without_pages(spark):
     assert url_rules.judge_urls(spark.createDataFrame([], "page_id long, url string")).collect() == []
 
