@@ -15,8 +15,9 @@ from feedrank.session import cut_lineage, ship_library
 
 LEAF = 128
 SHARD = 16_384    # vectors in a tree
-QUERIES = 2048    # queries searched together
-_EXACT = 2.0**53
+QUERIES = 8192    # queries searched together; each vector is sent once for so many
+_EXACT = 2.0**53  # whole numbers below are exact as doubles
+_LONG = 2.0**63 - 1024
 
 
 class KdTree:
@@ -81,19 +82,20 @@ class KdTree:
 
 
 def _searcher(scale: int, k: int):
-    whole = lambda v: np.clip(np.floor(scale * matrix(v)), -_EXACT, _EXACT)
+    whole = lambda v: np.clip(np.floor(scale * matrix(v)), -_LONG, _LONG)
 
     def run(points: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-        found: list[tuple[int, int, int]] = []
+        found: list[tuple[int, int, int, int]] = []
+        points = points.drop_duplicates(["id", "vector"])  # all rows of an id are in one shard
         if len(points) and len(queries):
             x, q = whole(points["vector"]), whole(queries["vector"])
-            tree, ids = KdTree(x), points["id"].to_numpy()
+            tree, ids, asked = KdTree(x), points["id"].to_numpy(), queries["query"].tolist()
             ids, bounds = ids[tree.order], tree.bounds(q)
             if np.abs(x).max(initial=0) * np.abs(q).max(initial=0) * x.shape[1] >= _EXACT:
                 q, tree.points = q.astype(np.int64), tree.points.astype(np.int64)
             for i, (own, least) in enumerate(zip(queries["id"].tolist(), queries["least"].fillna(-np.inf).tolist())):
-                found += [(own, -name, int(score)) for score, name in tree.search(q[i], bounds[i], ids, own, k, least)]
-        return pd.DataFrame(found, columns=["query_id", "id", "score"]).astype("int64")
+                found += [(asked[i], own, -name, int(score)) for score, name in tree.search(q[i], bounds[i], ids, own, k, least)]
+        return pd.DataFrame(found, columns=["query", "query_id", "id", "score"]).astype("int64")
 
     return run
 
@@ -112,13 +114,16 @@ def top_products(rows: DataFrame, queries: DataFrame, k: int = 10, scale: int =
 
     Vectors that are null or hold null or non-finite components take no part, as row or
     as query, and only vectors of one length are compared.  With fewer than ``k`` rows all
-    are returned.  Components are cut to 2^53 in size.  Other columns are ignored.
+    are returned.  Rows that repeat both id and vector count once; if an id has several
+    vectors, each is a candidate, and as a query each has a list of its own.  Scores must
+    fit a long.  Other columns are ignored.
     """
     ship_library(rows.sparkSession)
     points = usable_vectors(rows, id_col, vector_col)
     asked = usable_vectors(queries, id_col, vector_col)
     sized = lambda v: packed(v.where(F.size("vector") > 0)).withColumn("length", F.length("vector"))
-    points, asked = cut_lineage(sized(points), "points"), cut_lineage(sized(asked), "queries")
+    points = cut_lineage(sized(points), "points")
+    asked = cut_lineage(sized(asked).distinct().withColumn("query", F.monotonically_increasing_id()), "queries")
     n, m = points.count(), asked.count()
     shards, blocks = math.ceil(n / SHARD) or 1, math.ceil(m / QUERIES) or 1
     each = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
@@ -129,13 +134,13 @@ def top_products(rows: DataFrame, queries: DataFrame, k: int = 10, scale: int =
 
     def search(some: DataFrame, wanted: DataFrame) -> DataFrame:
         return (some.groupBy(*keys).cogroup(wanted.groupBy(*keys))
-                .applyInPandas(_searcher(scale, k), "query_id long, id long, score long"))
+                .applyInPandas(_searcher(scale, k), "query long, query_id long, id long, score long"))
 
     first = cut_lineage(search(points.where("shard = 0"), asked.withColumns({"shard": F.lit(0), "least": F.lit(None).cast("double")})), "found")
     found = first
     if shards > 1:
-        known = first.groupBy("query_id").agg(F.min("score").cast("double").alias("least"), F.count("*").alias("n")).where(F.col("n") == k)
-        bound = asked.join(known.select(F.col("query_id").alias("id"), "least"), "id", "left")
+        known = first.groupBy("query").agg(F.min("score").cast("double").alias("least"), F.count("*").alias("n")).where(F.col("n") == k)
+        bound = asked.join(known.select("query", "least"), "query", "left")
         found = first.union(search(points.where("shard > 0"), bound.withColumn("shard", F.explode(F.sequence(F.lit(1), F.lit(shards - 1))))))
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+    best = Window.partitionBy("query").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")

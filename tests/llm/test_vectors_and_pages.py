@@ -41,6 +41,18 @@ def test_top_products_equal_brute_force(spark, planted, monkeypatch):
         assert found == [(n + 1, ids[i], int(score[i])) for n, i in enumerate(best)]
 
 
+def test_top_products_of_repeated_ids_and_large_components(spark, monkeypatch):
+    monkeypatch.setattr(top_products, "SHARD", 4)
+    monkeypatch.setattr(top_products, "QUERIES", 2)
+    values = [(1, [0.5, 0.0]), (1, [0.5, 0.0]), (1, [0.0, 1.0]), (2, [3.0, 1.0]), (2, [3.0, 1.0]), (3, [2.0, 5.0]), (4, [1e13, 0.0]), (5, [0.5, 0.0])]
+    every = vectors(spark, values)
+    got = {}
+    for r in top_products.top_products(every, every.where("vec_id = 1"), k=3).orderBy("query_id", "rank").collect():
+        got.setdefault(r["rank"], set()).add((r["id"], r["score"]))
+    large = int(np.float32(1e13)) * 1024
+    assert got == {1: {(4, 512 * large), (3, 5 * 1024**2)}, 2: {(2, 3 * 512 * 1024), (2, 1024**2)}, 3: {(3, 1024**2), (4, 0)}}
+
+
 @pytest.mark.parametrize("cell", [near_vectors.CELL, 40])
 def test_near_duplicate_vectors_equal_brute_force(spark, planted, monkeypatch, cell):
     monkeypatch.setattr(near_vectors, "CELL", cell)
