@@ -62,7 +62,8 @@ def _split(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _test_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepare.test_counts(_test_plays(spark, data_dir))
+    """Play counts of the test log, stored once like the splits, since jobs number, score and count them in turn."""
+    return cut_lineage(prepare.test_counts(_test_plays(spark, data_dir)), "test-counts")
 
 
 # --- scans and profiles -----------------------------------------------------

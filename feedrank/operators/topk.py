@@ -2,10 +2,12 @@
 
 score(user, item) = user vector . item vector + user bias + item bias, in
 double precision.  Users and items are hashed into blocks; each (user block,
-item block) cell is one task that multiplies the two blocks with NumPy and
-keeps at most k items per user.  The users x items score matrix therefore
-never exists as rows: a user's candidates are k per item block, and a final
-window (planned as a per-partition group limit) keeps the best k.
+item block) cell is one task that multiplies the two blocks with NumPy, a few
+users at a time, and keeps at most k items per user.  The users x items score
+matrix therefore never exists as rows: a user's candidates are k per item block,
+and a final window (planned as a per-partition group limit) keeps the best k.
+Each item is sent once per user block and each user once per item block, so
+blocks are as large as a task's memory allows rather than as its score matrix does.
 
 Ties are broken by item id ascending, so the lists are deterministic.
 """
@@ -22,6 +24,8 @@ from pyspark.sql import functions as F
 from feedrank.session import ship_library
 
 CELL_SCHEMA = "user_id long, item_id string, score double"
+SCORES = 1 << 22        # scores that a task holds at a time (32 MiB)
+SEEN_PAIRS = 1 << 19    # pairs to leave out that a task receives, about
 
 
 def _best_of_groups(scores: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -46,32 +50,33 @@ def _top_in_cell(k: int):
         items = items.sort_values("item_id", kind="stable").reset_index(drop=True)
         u = np.stack(users["features"].to_numpy()).astype(np.float64)
         v = np.stack(items["features"].to_numpy()).astype(np.float64)
-        scores = u @ v.T
-        scores += users["bias"].to_numpy(np.float64)[:, None]
-        scores += items["bias"].to_numpy(np.float64)[None, :]
-        if len(seen):
-            row = pd.Index(users["user_id"]).get_indexer(seen["user_id"])
-            column = pd.Index(items["item_id"]).get_indexer(seen["seen"])
-            known = (row >= 0) & (column >= 0)
-            scores[row[known], column[known]] = -np.inf
-        columns = None
-        if items["grp"].notna().any():
-            scores, columns = _best_of_groups(scores, pd.factorize(items["grp"].fillna(items["item_id"]))[0])
-        n_items = scores.shape[1]
-        kk = min(k, n_items)
-        if kk < n_items:
-            part = np.argpartition(-scores, kk - 1, axis=1)[:, :kk]
-            threshold = np.take_along_axis(scores, part, axis=1).min(axis=1)
-        else:
-            threshold = scores.min(axis=1)
+        user_bias, item_bias = users["bias"].to_numpy(np.float64), items["bias"].to_numpy(np.float64)
+        groups = pd.factorize(items["grp"].fillna(items["item_id"]))[0] if items["grp"].notna().any() else None
+        seen_row = pd.Index(users["user_id"]).get_indexer(seen["user_id"])
+        seen_column = pd.Index(items["item_id"]).get_indexer(seen["seen"])
+        known = (seen_row >= 0) & (seen_column >= 0)
+        by_row = np.argsort(seen_row[known], kind="stable")
+        seen_row, seen_column = seen_row[known][by_row], seen_column[known][by_row]
         rows, cols, vals = [], [], []
-        for r in range(scores.shape[0]):
-            cand = np.nonzero((scores[r] >= threshold[r]) & (scores[r] > -np.inf))[0]
-            item = cand if columns is None else columns[r, cand]
-            order = np.lexsort((item, -scores[r, cand]))[:kk]
-            rows.append(np.full(len(order), r))
-            cols.append(item[order])
-            vals.append(scores[r, cand[order]])
+        step = max(1, SCORES // len(items))
+        for first in range(0, len(u), step):
+            scores = u[first:first + step] @ v.T
+            scores += user_bias[first:first + step, None]
+            scores += item_bias[None, :]
+            a, b = np.searchsorted(seen_row, [first, first + step])
+            scores[seen_row[a:b] - first, seen_column[a:b]] = -np.inf
+            columns = None
+            if groups is not None:
+                scores, columns = _best_of_groups(scores, groups)
+            kk = min(k, scores.shape[1])
+            threshold = np.partition(scores, -kk, axis=1)[:, -kk]
+            for r in range(len(scores)):
+                cand = np.nonzero((scores[r] >= threshold[r]) & (scores[r] > -np.inf))[0]
+                item = cand if columns is None else columns[r, cand]
+                order = np.lexsort((item, -scores[r, cand]))[:kk]
+                rows.append(np.full(len(order), first + r))
+                cols.append(item[order])
+                vals.append(scores[r, cand[order]])
         rows_a, cols_a = np.concatenate(rows), np.concatenate(cols)
         return pd.DataFrame({
             "user_id": users["user_id"].to_numpy(np.int64)[rows_a],
@@ -98,14 +103,14 @@ def _largest_group(df: DataFrame, model_col: str | None) -> int:
     return int(row[0] or 0)
 
 
-def factor_topk(users: DataFrame, items: DataFrame, k: int = 100, user_block_rows: int = 1024,
-                item_block_rows: int = 4096, min_cells: int | None = None,
+def factor_topk(users: DataFrame, items: DataFrame, k: int = 100, user_block_rows: int = 8192,
+                item_block_rows: int = 16_384, min_cells: int | None = None,
                 model_col: str | None = None, seen: DataFrame | None = None, group_col: str | None = None) -> DataFrame:
     """``[model,] user_id, rank, item_id, score`` for ranks 1..min(k, number of items).
 
     ``users`` holds ``user_id, features, bias`` and ``items`` holds
-    ``item_id, features, bias``.  A cell's score matrix holds at most
-    ``user_block_rows x item_block_rows`` doubles (32 MiB by default).
+    ``item_id, features, bias``.  A task gets about ``user_block_rows`` users and
+    ``item_block_rows`` items, fewer where that leaves cores idle.
 
     With ``model_col`` (an integer column on both sides), several models are
     scored in the same pass: cells never mix models, and every model's users
@@ -124,6 +129,8 @@ def factor_topk(users: DataFrame, items: DataFrame, k: int = 100, user_block_row
     if min_cells is None:
         min_cells = 2 * spark.sparkContext.defaultParallelism
     bu, bi = block_counts(n_users, n_items, user_block_rows, item_block_rows, min_cells)
+    if seen is not None:
+        bu = max(bu, math.ceil(seen.count() / (bi * SEEN_PAIRS)))
     keys = [model_col] if model_col else []
     # fresh aliases keep the two sides distinct when both derive from one table
     u = users.select(*[F.col(c).cast("int").alias(c) for c in keys],

@@ -122,7 +122,8 @@ def prepare_splits_job(log: DataFrame, root: str, more_than: int = 5, user_fract
         F.count_distinct("item_id").alias("num_items"),
         F.coalesce(F.sum("frequency"), F.lit(0)).cast("long").alias("num_interactions"),
     ).first()
-    kept = support.supported_counts(counts, more_than)
+    kept = cut_lineage(support.supported_counts(counts, more_than), "supported")
+    release(counts)
     after = kept.agg(
         F.count_distinct("user_id").alias("num_users"),
         F.count_distinct("item_id").alias("num_items"),
@@ -130,7 +131,7 @@ def prepare_splits_job(log: DataFrame, root: str, more_than: int = 5, user_fract
     ).first()
     rows = assign_split(restrict_to_sample(kept, user_fraction, seed), train_fraction, seed)
     write_splits(rows, root)
-    release(counts)
+    release(kept)
     stored = read_split_table(log.sparkSession, root).where(F.col("split").isin("train", "validation"))
     sizes = {r["split"]: r["num_rows"] for r in split_sizes(stored).collect()}
     return PreparedSplits(root, before, after, sizes, split_audit(stored), stored)

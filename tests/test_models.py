@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from feedrank.operators import metrics
+from feedrank.operators import metrics, topk
 from feedrank.operators.popularity import damped_popularity, popular_topk, shared_list_hits
 from feedrank.operators.topk import factor_topk
 from feedrank.plans import models
@@ -69,7 +69,9 @@ def test_lists_are_unique_and_ordered(spark):
         assert all(a["score"] >= b["score"] for a, b in zip(rows, rows[1:]))
 
 
-def test_factor_topk_matches_brute_force_with_ties(spark):
+@pytest.mark.parametrize("scores", [topk.SCORES, 200])
+def test_factor_topk_matches_brute_force_with_ties(spark, monkeypatch, scores):
+    monkeypatch.setattr(topk, "SCORES", scores)
     rng = np.random.default_rng(1)
     users = [(u, [float(x) for x in rng.normal(size=4)], float(rng.normal())) for u in range(1, 31)]
     items = []
