@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pickle
 import zlib
+from collections import Counter
 from collections.abc import Callable, Iterator
 from typing import Any
 
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 
 from feedrank.session import ship_library
 
+FIT_BYTES = 1 << 28  # text that a classifier is fitted on, at most
+
 
 def held_out(id_column: Column) -> Column:
     """Rows kept back for testing: a quarter, by the checksum of the id's text."""
@@ -39,17 +42,31 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int, i
             .withColumn("weight", F.when(F.col("label") == 0, weight(0)).otherwise(weight(1))))
 
 
-def fit_on(sample: DataFrame, fit: Callable[[pd.DataFrame], Any]) -> Any:
-    """Call ``fit`` with a sample of bounded size, in one task, so that neither its texts nor the work reach the driver."""
+def fit_on(sample: DataFrame, fit: Callable[[pd.DataFrame], Any], most_bytes: int = FIT_BYTES) -> Any:
+    """Call ``fit`` with a labelled sample in one task, so that neither its texts nor the work reach the driver.
+
+    The task holds at most ``most_bytes`` of text.  Rows come in the order of a hash of
+    the id; one whose text no longer fits is left out, and the ``weight`` of the others of
+    its class makes up for it.
+    """
     ship_library(sample.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [b.to_pandas() for b in batches]
+        parts, held, seen = [], 0, Counter()
+        for rows in (b.to_pandas() for b in batches):
+            seen.update(rows["label"])
+            fits = []
+            for size in rows["text"].str.encode("utf-8").str.len():
+                fits.append(held + size <= most_bytes)
+                held += size * fits[-1]
+            parts.append(rows[fits])
         if not parts:
             return
         rows = pd.concat(parts, ignore_index=True)
+        rows["weight"] *= rows["label"].map(seen) / rows.groupby("label")["label"].transform("size")
         model = fit(rows.sort_values("id", ignore_index=True))
         yield pa.RecordBatch.from_arrays([pa.array([zlib.compress(pickle.dumps(model), 1)], pa.binary())], ["model"])
 
-    found = sample.repartition(1).mapInArrow(run, "model binary").first()
+    ordered = sample.repartition(1).sortWithinPartitions(F.xxhash64("id"), "id")
+    found = ordered.mapInArrow(run, "model binary").first()
     return pickle.loads(zlib.decompress(found["model"])) if found else fit(pd.DataFrame(columns=sample.columns))

@@ -65,3 +65,14 @@ def test_words_lose_all_outer_punctuation():
     s = read_sentences(pa.array(["word !!!!!!!word,,,,,,,, wo-rd ?????? ? x", None, ""]))
     assert (s.features[0] == s.features[1]).all() and (s.features[0] != s.features[2]).any()
     assert (s.features[3] == s.features[4]).all() and len(s.features) == 6
+
+
+def test_the_fit_holds_bounded_text(spark):
+    """Made-up texts, one of them longer than the task may hold."""
+    rows = [(i, "é" * (500 if i == 3 else 10), i % 2, 1.0) for i in range(20)]
+    sample = spark.createDataFrame(rows, "id long, text string, label int, weight double")
+    fitted = fit_on(sample, lambda rows: rows[["id", "label", "weight"]], most_bytes=400)
+    assert fitted["id"].tolist() == [i for i in range(20) if i != 3]
+    assert fitted.groupby("label")["weight"].sum().round(9).tolist() == [10, 10]
+    assert len(fit_on(sample, lambda rows: rows, most_bytes=100)) == 5
+    assert fit_on(sample.limit(0), len) == 0
