@@ -93,6 +93,13 @@ def test_factor_topk_matches_brute_force_with_ties(spark, monkeypatch, scores):
         assert [r["score"] for r in mine] == pytest.approx([s[0] for s in scored[:25]])
 
 
+def test_a_larger_catalog_gives_no_user_more_candidates():
+    """Each share of the catalog yields k candidates a user, so there are only as many shares as cores need."""
+    assert topk.block_counts(n_users=30_000, n_items=200_000, user_block_rows=32_768, min_cells=12) == (1, 12)
+    assert topk.block_counts(n_users=30_000, n_items=20_000_000, user_block_rows=32_768, min_cells=12) == (1, 12)
+    assert topk.block_counts(n_users=300_000, n_items=20_000_000, user_block_rows=32_768, min_cells=12) == (10, 2)
+
+
 def test_grid_search_resumes_without_refitting(spark, tmp_path):
     splits, test = _planted(spark, n_users=60, n_items=100)
     grid = [(1, 4, 0.1, 1.0), (2, 4, 1.0, 1.0)]
