@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from fractions import Fraction
 
+import numpy as np
 import pytest
 
 from feedrank.operators import popularity, sessions, similar
@@ -31,6 +32,15 @@ def test_similar_items_equal_brute_force(spark, monkeypatch, block):
     assert all(r["similarity"] == pytest.approx(r["num_common"] / (len(listeners[r["item_id"]]) * len(listeners[r["similar_id"]])) ** 0.5) for r in got)
 
 
+@pytest.mark.parametrize("n_items", [50, 100_000])
+def test_long_lists_are_counted_piece_by_piece(monkeypatch, n_items):
+    """What many users have is counted without a row for each pair of items, whether lists are long for the catalog or short."""
+    monkeypatch.setattr(similar, "PIECE", 70)
+    lists = [np.array(random.Random(u).sample(range(50), 30), np.int32) for u in range(40)]
+    items, common = similar._counts(lists, n_items)
+    assert dict(zip(items.tolist(), common.tolist())) == Counter(int(i) for x in lists for i in x)
+
+
 def test_unseen_lists_reach_past_what_was_seen(spark):
     """User 1 has seen nearly the whole chart, user 2 nothing and user 3 everything."""
     scores = spark.createDataFrame([(f"i{i:02d}", float(-(i // 2))) for i in range(20)], "item_id string, score double")
