@@ -10,6 +10,7 @@ import pytest
 
 from feedrank.operators import popularity, sessions, similar
 from feedrank.operators.topk import factor_topk
+from feedrank.plans import recommend
 from feedrank.sources import published
 
 
@@ -53,6 +54,17 @@ def test_unseen_lists_reach_past_what_was_seen(spark):
     assert got == {1: ["i17", "i18", "i19"], 2: [f"i{i:02d}" for i in range(5)]}
 
 
+def test_lists_of_unseen_items_are_not_broadcast(spark):
+    """There are 100 rows for every listener, so they must not pass through the driver, however small their files are."""
+    splits = spark.createDataFrame([(u, f"i{i}", 1, "train" if (u + i) % 3 else "validation") for u in range(9) for i in range(9)],
+                                   "user_id long, item_id string, frequency long, split string")
+    users = spark.createDataFrame([(u, [1.0], 0.0) for u in range(9)], "user_id long, features array<float>, bias double")
+    items = spark.createDataFrame([(f"i{i}", [float(i)], 0.0) for i in range(9)], "item_id string, features array<float>, bias double")
+    lists = recommend.recommend_unseen(splits, users, items, k=5)
+    joins = [line for line in lists._jdf.queryExecution().executedPlan().toString().splitlines() if "Join [" in line and "item_id" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+
+
 @pytest.mark.parametrize("rows", [4096, 7])
 def test_factor_lists_with_seen_items_and_groups(spark, rows):
     rng = random.Random(2)
