@@ -20,7 +20,7 @@ def with_sessions(plays: DataFrame, pause: str = "30 minutes") -> DataFrame:
     session begins with a play more than ``pause`` after the listener's one before.
     """
     week = F.floor(F.datediff("listened_at", F.lit("2000-01-03")) / 7)
-    plays = cut_lineage(plays.withColumn("week", week), "plays")
+    plays = plays.withColumn("week", week)
     of_user = Window.partitionBy("user_id").orderBy("week")
     weeks = plays.groupBy("user_id", "week").agg(F.max("listened_at").alias("last"))
     weeks = weeks.select("user_id", "week", F.lag("last").over(of_user).alias("earlier"))
@@ -49,7 +49,8 @@ def next_items(plays: DataFrame, k: int = 100, pause: str = "30 minutes") -> Dat
     Only plays of one session follow each other.  An item after itself does not
     count, and nothing takes its place.
     """
-    plays = cut_lineage(with_sessions(plays, pause), "sessions")
+    # not stored, since it is already dealt by listener and week, as all that follows needs it
+    plays = with_sessions(plays, pause)
     order = F.struct("listened_at", "inserted_at", "item_id", "session_start")
     first = plays.groupBy("user_id", "week").agg(F.min(order).alias("first"))
     of_user = Window.partitionBy("user_id").orderBy("week")

@@ -122,3 +122,14 @@ def test_readers_see_the_last_complete_publication(spark, tmp_path):
     assert published.read_published(spark, root).count() == 5
     with pytest.raises(ValueError):
         published.read_published(spark, str(tmp_path / "nothing"))
+
+
+def _stamped(spark):
+    return spark.range(60).selectExpr("id % 3 as user_id", "concat('i', id % 7) as item_id", "timestamp_ntz'2021-01-05' as inserted_at",
+                                      "timestamp_ntz'2021-01-04' + make_dt_interval(0, 0, int(id)) as listened_at")
+
+
+def test_plays_are_stored_once_to_find_what_follows(spark, monkeypatch):
+    stored, store = [], sessions.cut_lineage
+    monkeypatch.setattr(sessions, "cut_lineage", lambda df, name: stored.append(name) or store(df, name))
+    assert sessions.next_items(_stamped(spark)).count() and len(stored) == 1
