@@ -24,10 +24,12 @@ def past_charts(plays: DataFrame, months: DataFrame, windows: Sequence[int] = WI
     A chart holds the ``k`` best items by plays / (listeners + ``beta``) among plays of the
     ``window_months`` months before, as far as they had arrived when the month began.
 
-    A play counts towards up to ``max(windows)`` months.  Plays are added up by
-    listener and month first, and all windows of a month come from one pass.
+    A play counts towards up to ``max(windows)`` months.  So plays are dealt by item
+    once, and all that they are multiplied for is added up where they are.  All
+    windows of a month come from one pass.
     """
-    counts = plays.groupBy("user_id", "item_id", _month("listened_at").alias("heard"), _month("inserted_at").alias("received")).agg(F.count("*").alias("n"))
+    dealt = plays.select("user_id", "item_id", _month("listened_at").alias("heard"), _month("inserted_at").alias("received")).repartition("item_id")
+    counts = dealt.groupBy("user_id", "item_id", "heard", "received").agg(F.count("*").alias("n"))
     first = F.greatest(F.col("heard"), F.col("received")) + 1
     last = F.col("heard") + max(windows)
     learned = (counts.where(first <= last).withColumn("month", F.explode(F.sequence(first, last)))

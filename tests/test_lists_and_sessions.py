@@ -10,7 +10,7 @@ import pytest
 
 from feedrank.operators import popularity, sessions, similar
 from feedrank.operators.topk import factor_topk
-from feedrank.plans import recommend
+from feedrank.plans import backtest, recommend
 from feedrank.sources import published
 
 
@@ -133,3 +133,9 @@ def test_plays_are_stored_once_to_find_what_follows(spark, monkeypatch):
     stored, store = [], sessions.cut_lineage
     monkeypatch.setattr(sessions, "cut_lineage", lambda df, name: stored.append(name) or store(df, name))
     assert sessions.next_items(_stamped(spark)).count() and len(stored) == 1
+
+
+def test_charts_shuffle_plays_before_they_count_for_many_months(spark):
+    charts = backtest.past_charts(_stamped(spark), spark.range(24252, 24264).selectExpr("int(id) as month"))
+    plan = charts._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(") == 2  # by item, then by chart
