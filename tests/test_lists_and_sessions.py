@@ -8,7 +8,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from feedrank.operators import popularity, sessions, similar
+from feedrank.operators import popularity, sessions, similar, support
 from feedrank.operators.topk import factor_topk
 from feedrank.plans import backtest, recommend
 from feedrank.sources import published
@@ -139,3 +139,11 @@ def test_charts_shuffle_plays_before_they_count_for_many_months(spark):
     charts = backtest.past_charts(_stamped(spark), spark.range(24252, 24264).selectExpr("int(id) as month"))
     plan = charts._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning(") == 2  # by item, then by chart
+
+
+def test_stable_support_joins_plays_with_ids_and_not_with_pairs(spark):
+    plays = spark.range(49).selectExpr("id % 7 as user_id", "concat('i', id div 7) as item_id")
+    kept, _ = support.iterated_support_filter(plays)
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert kept.count() == 49
+    assert not [line for line in plan.splitlines() if "Join [user_id" in line and "item_id" in line.split("]")[0]]
