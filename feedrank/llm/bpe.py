@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,10 +19,11 @@ from tokenizers import Tokenizer
 from feedrank.llm.words import text_slices
 from feedrank.session import ship_library
 
-CACHED_PIECES = 1_000_000
+CACHED_WORDS = 1_000_000
 LONG_PIECE = 64  # bytes; longer pieces are merged one by one
 _WHITE = regex.compile("[\t-\r \x85\xa0  -     　]+")
 _SIMPLE = re.compile("[\\0-\u024f]*").fullmatch
+_PLAIN = re.compile("[\\0-\x84\x86-\x9f\xa1-\u024f]*").fullmatch  # no white space beyond ASCII
 _NONE = 1 << 62
 
 
@@ -143,11 +145,13 @@ class MergeTable:
 
 
 class TextEncoder:
-    """Token ids of whole texts, piece by piece, with a bounded cache of the pieces already seen.
+    """Token ids of whole texts, word by word, with a bounded cache of the words already seen.
 
     It fits tokenizer files that lower-case a text, drop its white space and
-    split it by one pattern, so that a text's ids are those of its pieces in
-    order.  ``encode_pieces`` gives the ids of new pieces.  Characters beyond
+    split it by one pattern, with special tokens free of white space.  No piece
+    then spans white space, so that a text's ids are those of its words in
+    order, and a word's those of its pieces.  Each different word of a call is
+    looked up once.  ``encode_pieces`` gives the ids of pieces.  Characters beyond
     the Latin blocks are normalised and split by the file's own rules.
     """
 
@@ -156,37 +160,55 @@ class TextEncoder:
         library = Tokenizer.from_str(text)
         self.encode_pieces = encode_pieces
         self.normalizer, self.splitter = library.normalizer, library.pre_tokenizer
-        self.special = {t["content"]: np.array([t["id"]], "<u4").tobytes() for t in spec["added_tokens"]}
-        self.cut = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
+        special = {t["content"]: np.array([t["id"]], "<u4").tobytes() for t in spec["added_tokens"]}
+        self.cut = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
+        self.fixed = special | {"\n": b""}
         self.codes = {c: i for i, c in enumerate(byte_letters())}
-        self.pattern = re.compile(_latin(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]))
+        self.pieces_of_lines = re.compile(_latin(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]) + "|\n").findall
         self.cache: dict[str, bytes] = {}
 
-    def split(self, text: str) -> list[str]:
-        """The text's pieces, normalised; special tokens are pieces."""
-        if self.cut and "<" in text and len(parts := self.cut.split(text)) > 1:
-            return [p for part in parts for p in ([part] if part in self.special else self.split(part))]
-        if _SIMPLE(text):
-            return self.pattern.findall(text.lower())
-        out: list[str] = []
-        for word in _WHITE.split(text):
-            if _SIMPLE(word):
-                out += self.pattern.findall(word.lower())
-            else:
-                out += [bytes(self.codes[c] for c in p).decode()
-                        for p, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(word))]
-        return out
+    def spaced(self, text: str) -> str:
+        """The text with ASCII white space alone, also around special tokens; in lower case unless that would make new ones."""
+        if _PLAIN(text) and not (self.cut and "<" in text and self.cut.search(text.lower())):
+            return text.lower()
+        return _WHITE.sub(" ", " ".join(self.cut.split(text)) if self.cut else text)
+
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of each word, from those of its normalised pieces."""
+        lower = [w.lower() for w in words]
+        other = [] if _SIMPLE("".join(lower)) else [i for i, w in enumerate(lower) if not _SIMPLE(w)]
+        latin = sorted(set(range(len(words))).difference(other)) if other else list(range(len(words)))
+        pieces = self.pieces_of_lines("".join([lower[i] + "\n" for i in latin]))
+        for i in other:
+            found = self.splitter.pre_tokenize_str(self.normalizer.normalize_str(words[i]))
+            pieces += [*(bytes(self.codes[c] for c in p).decode() for p, _ in found), "\n"]
+        pieces = pa.array(pieces, pa.large_string())
+        ends = np.flatnonzero(pc.equal(pieces, "\n").to_numpy(zero_copy_only=False))
+        ids = dict(zip(latin + other, self.look_up(pieces, np.append(0, ends), self.encode_pieces)))
+        return [ids[i] for i in range(len(words))]
+
+    def look_up(self, strings: pa.Array, cuts: np.ndarray, encode: Callable[[list[str]], list[bytes]]) -> list[bytes]:
+        """Ids of each run of words or pieces between two ``cuts``; ``encode`` gives those of strings not seen yet."""
+        each = strings.dictionary_encode()
+        different = each.dictionary.to_numpy(zero_copy_only=False).tolist()
+        found = list(map(self.cache.get, different))
+        new = [i for i, known in enumerate(found) if known is None]
+        for i, ids in zip(new, encode([different[i] for i in new]) if new else []):
+            self.cache[different[i]] = found[i] = ids
+        coded = pa.array(found, pa.large_binary()).take(each.indices)
+        if not len(coded):
+            return [b""] * (len(cuts) - 1)
+        # the ids of all strings in a row are those of all runs in a row
+        places, data = np.frombuffer(coded.buffers()[1], np.int64, len(coded) + 1)[cuts].tolist(), memoryview(coded.buffers()[2] or b"")
+        return [bytes(data[a:b]) for a, b in zip(places, places[1:])]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of every text as little-endian unsigned 32-bit integers; none for null."""
-        split = [self.split(t) if t else [] for t in texts]
-        if len(self.cache) > CACHED_PIECES:
+        words = pc.ascii_split_whitespace(pa.array([self.spaced(t) if t else "" for t in texts], pa.large_string()))
+        if len(self.cache) > CACHED_WORDS:
             self.cache.clear()
-        self.cache.update(self.special)
-        new = list(set().union(*split) - self.cache.keys())
-        self.cache.update(zip(new, self.encode_pieces(new)))
-        get = self.cache.__getitem__
-        return [b"".join(map(get, pieces)) for pieces in split]
+        self.cache.update(self.fixed)
+        return self.look_up(words.flatten(), words.offsets.to_numpy(), self.encode_words)
 
 
 def _latin(pattern: str) -> str:

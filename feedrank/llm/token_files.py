@@ -18,6 +18,7 @@ from feedrank.llm.words import text_slices
 from feedrank.session import ship_library
 
 SEGMENT_TOKENS = 1 << 20
+SLICE_BYTES = 4 << 20  # text encoded in one go; each of its different words is looked up once
 _STEP = 512  # bits between two stored ranks
 _ONES = np.array([bin(i).count("1") for i in range(256)], np.uint8)
 
@@ -40,8 +41,10 @@ class WaveletMatrix:
     @classmethod
     def of(cls, ids: np.ndarray) -> WaveletMatrix:
         planes, ranks, zeros = [], [], []
-        for bit in range(max(1, int(ids.max(initial=0)).bit_length()) - 1, -1, -1):
-            ones = (ids >> ids.dtype.type(bit) & ids.dtype.type(1)).astype(bool)
+        bits = max(1, int(ids.max(initial=0)).bit_length())
+        ids = ids.astype(np.uint16 if bits <= 16 else ids.dtype)  # less to move
+        for bit in range(bits - 1, -1, -1):
+            ones = (ids & ids.dtype.type(1 << bit)).astype(bool)
             plane = np.packbits(ones)
             counts = np.add.reduceat(_ONES[plane], np.arange(0, max(len(plane), 1), _STEP // 8), dtype=np.int64) if len(plane) else np.zeros(0)
             planes.append(plane.tobytes())
@@ -91,14 +94,14 @@ class WaveletMatrix:
 
     def ids(self) -> np.ndarray:
         """All ids in order, rebuilt from the last plane up."""
-        values = np.zeros(self.length, "<u4")
+        values = np.zeros(self.length, np.uint16 if len(self.zeros) <= 16 else np.uint32)
         for bit, (plane, zeros) in enumerate(zip(reversed(self.planes), reversed(self.zeros))):
             ones = np.unpackbits(plane, count=self.length).astype(bool)
             back = np.empty_like(values)
             back[~ones] = values[:zeros]
-            back[ones] = values[zeros:] | np.uint32(1 << bit)
+            back[ones] = values[zeros:] | values.dtype.type(1 << bit)
             values = back
-        return values
+        return values.astype("<u4")
 
 
 _ENCODERS: dict[int, TextEncoder] = {}
@@ -160,7 +163,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, i
         shard, number, size = TaskContext.get().partitionId(), 0, 0
         names: list = []
         coded: list[bytes] = []
-        for part in (s for b in batches for s in text_slices(b, "text")):
+        for part in (s for b in batches for s in text_slices(b, "text", SLICE_BYTES)):
             new = [ids + end for ids in encoder.encode(part.column("text").to_pylist())]
             names += part.column("id").to_pylist()
             coded += new

@@ -76,6 +76,14 @@ def test_bpe_equals_the_library(spark, tokenizer):
         assert row["decoded"] == library.decode(ids, skip_special_tokens=False)
 
 
+def test_words_with_letters_of_other_blocks_or_unusual_spaces_equal_the_library(tokenizer):
+    texts = ["\u023ab the \u023e", "a \x1ccat\x85the\xa0dog", "<|ENDOFTEXT|> CAT", "the cat", None, ""]
+    library = Tokenizer.from_str(tokenizer)
+    for encoder in (token_files._encoder(tokenizer), bpe.WordBpe(tokenizer).encoder):
+        for text, ids in zip(texts, encoder.encode(texts)):
+            assert np.frombuffer(ids, "<u4").tolist() == library.encode(text or "", add_special_tokens=False).ids
+
+
 def test_merging_takes_the_leftmost_lowest_rank():
     ranks, merged = {1 << 20 | 1: 0, 2 << 20 | 1: 1}, [2, 3]
     assert bpe.merge([1] * 5, ranks, merged) == [2, 3]
